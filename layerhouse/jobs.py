@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerhouse.plans import lake
+from layerhouse import schemas
+from layerhouse.plans import lake, layers, mart, vault, vault_checks
 from layerhouse.session import run_dir
 
 DEFAULT_YEAR = 2021
@@ -73,3 +74,215 @@ def ods_partition_replace(spark, source_dir, warehouse_dir=None) -> DataFrame:
     for year in (2019, 2020, 2019, 2012):
         lake.load_ods_year(wh, source_dir, "traffic", year)
     return wh.read("ods_traffic")
+
+
+# --------------------------------------------------------------- vault
+
+
+def _vault(spark: SparkSession, name: str, warehouse_dir: str | None):
+    return vault.vault_warehouse(spark, warehouse_dir or run_dir(spark, name))
+
+
+def refresh_ods_payment_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
+    """Delete-and-reload of one year of typed payments; a rerun never doubles rows."""
+    wh = _lake(spark, "ods-payment-refresh", warehouse_dir)
+    return lake.load_ods_year(wh, source_dir, "payment", year)
+
+
+def vault_hashed_stage_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
+    """Payments of one year with business keys, hash keys, hashdiffs and audit dates."""
+    return vault.load_stage_year(_vault(spark, "stage", warehouse_dir), source_dir, year)
+
+
+def _keys_only(spark, source_dir, last_year, warehouse_dir, name):
+    wh = _vault(spark, name, warehouse_dir)
+    vault.backfill(wh, source_dir, last_year, satellites=())
+    return wh
+
+
+def hub_user(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Hub of subscribers seen in payments 2018..``last_year``, with first load dates."""
+    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-user")
+    return vault.vault_table(wh, "dds_hub_user")
+
+
+def hub_billing(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Hub of billing periods seen in payments 2018..``last_year``."""
+    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-billing")
+    return vault.vault_table(wh, "dds_hub_billing")
+
+
+def hub_paydoctype(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Hub of payment document types seen in payments 2018..``last_year``."""
+    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-paydoctype")
+    return vault.vault_table(wh, "dds_hub_paydoctype")
+
+
+def hub_account(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Hub of accounts seen in payments 2018..``last_year``."""
+    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-account")
+    return vault.vault_table(wh, "dds_hub_account")
+
+
+def link_payment(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Link of subscriber, account, billing period and document type combinations."""
+    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "link-payment")
+    return vault.vault_table(wh, vault.LINK.table)
+
+
+def _satellite(spark, source_dir, last_year, warehouse_dir, sat, history):
+    wh = _vault(spark, f"{sat.table}-{history}", warehouse_dir)
+    vault.backfill(wh, source_dir, last_year, histories=(history,), satellites=(sat,))
+    table = sat.table if history == "cumulative" else f"{sat.table}_batch"
+    return vault.vault_table(wh, table)
+
+
+def sat_user_info(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Phone satellite after the yearly runs 2018..``last_year`` (cumulative rule)."""
+    return _satellite(spark, source_dir, last_year, warehouse_dir, vault.SAT_USER, "cumulative")
+
+
+def sat_link_payment(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Payment-detail satellite after the yearly runs (cumulative rule)."""
+    return _satellite(spark, source_dir, last_year, warehouse_dir, vault.SAT_PAYMENT, "cumulative")
+
+
+def sat_user_info_batch(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Phone satellite with repeatable yearly runs (each run compares only its year)."""
+    return _satellite(spark, source_dir, last_year, warehouse_dir, vault.SAT_USER, "batch")
+
+
+def sat_link_payment_batch(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Payment-detail satellite with repeatable yearly runs."""
+    return _satellite(spark, source_dir, last_year, warehouse_dir, vault.SAT_PAYMENT, "batch")
+
+
+def vault_load_year(spark, source_dir, year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """One yearly vault run (after the runs of 2018..year-1); rows each table gained."""
+    wh = _vault(spark, "vault-year", warehouse_dir)
+    if year > vault.FIRST_VAULT_YEAR:
+        vault.backfill(wh, source_dir, year - 1)
+    vault.run_year(wh, source_dir, year)
+    return vault.rows_added(wh, year, year).select("table_name", "rows_added")
+
+
+def vault_backfill(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Catch-up of the vault 2018..``last_year``; rows appended per table and run."""
+    wh = _vault(spark, "vault-backfill", warehouse_dir)
+    vault.backfill(wh, source_dir, last_year)
+    return vault.rows_added(wh, vault.FIRST_VAULT_YEAR, last_year)
+
+
+def _full_vault(spark, source_dir, warehouse_dir, name):
+    wh = _vault(spark, name, warehouse_dir)
+    vault.backfill(wh, source_dir, LAST_YEAR)
+    return wh
+
+
+def sat_latest_versions(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Current phone version(s) per subscriber from the phone satellite, ties kept."""
+    wh = _vault(spark, "sat-latest", warehouse_dir)
+    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_USER,))
+    return vault_checks.latest_versions(vault.vault_table(wh, "dds_sat_user_info"))
+
+
+def pit_user_year(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Point-in-time table: phone satellite load date in force at each year start."""
+    wh = _vault(spark, "pit", warehouse_dir)
+    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_USER,))
+    return vault_checks.point_in_time(
+        vault.vault_table(wh, "dds_hub_user"),
+        vault.vault_table(wh, "dds_sat_user_info"),
+        vault.FIRST_VAULT_YEAR,
+        LAST_YEAR,
+    )
+
+
+def vault_orphans(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Link and satellite keys without a parent row (empty when consistent)."""
+    return vault_checks.orphans(_full_vault(spark, source_dir, warehouse_dir, "orphans"))
+
+
+def vault_hash_collisions(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Hash keys standing for more than one business key."""
+    typed = vault.typed_payments_years(spark, source_dir, vault.FIRST_VAULT_YEAR, LAST_YEAR)
+    return vault_checks.hash_collisions(vault.hash_payments(typed))
+
+
+def vault_reconciliation(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Per year: typed payments against the payment satellite, to catch loss or doubles."""
+    wh = _vault(spark, "reconcile", warehouse_dir)
+    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_PAYMENT,))
+    return vault_checks.reconciliation(
+        vault.stage_years(wh, vault.FIRST_VAULT_YEAR, LAST_YEAR),
+        vault.vault_table(wh, vault.SAT_PAYMENT.table),
+        vault.FIRST_VAULT_YEAR,
+        LAST_YEAR,
+    )
+
+
+# --------------------------------------------------- layers and mart
+
+
+def _layers(spark, source_dir, warehouse_dir, name, last_year):
+    wh = layers.warehouse_for_layers(spark, warehouse_dir or run_dir(spark, name))
+    ctx = layers.LoadContext(spark, source_dir, wh)
+    plan = layers.read_plan(spark, source_dir)
+    for y in range(vault.FIRST_VAULT_YEAR, last_year + 1):
+        layers.warehouse_load(ctx, plan, y)
+    return wh
+
+
+def layer_step_plan(spark, source_dir) -> DataFrame:
+    """Ordered steps the metadata-driven load runs, from the control tables."""
+    plan = layers.read_plan(spark, source_dir)
+    return plan.select(*[f.name for f in schemas.STEP_PLAN.fields])
+
+
+def load_layer(spark, source_dir, year=DEFAULT_YEAR, layer="ods", warehouse_dir=None) -> DataFrame:
+    """Run one layer's registered steps for ``year``; the steps run and table sizes."""
+    wh = layers.warehouse_for_layers(spark, warehouse_dir or run_dir(spark, f"layer-{layer}"))
+    ctx = layers.LoadContext(spark, source_dir, wh)
+    plan = layers.read_plan(spark, source_dir)
+    dated = year if layer in layers.DATED_LAYERS else None
+    done = layers.load_layer(ctx, plan, layer, dated)
+    out = None
+    for d in done:
+        rows = wh.read(d["tbl_name"]).select(
+            F.lit(d["layer"]).alias("layer"),
+            F.lit(d["tbl_id"]).cast("long").alias("tbl_id"),
+            F.lit(d["tbl_name"]).alias("tbl_name"),
+            F.lit(d["action"]).alias("action"),
+        ).groupBy("layer", "tbl_id", "tbl_name", "action").agg(F.count(F.lit(1)).alias("table_rows"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def warehouse_load_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
+    """Every layer for 2018..``year`` in order; returns the payment fact of ``year``."""
+    wh = _layers(spark, source_dir, warehouse_dir, "warehouse", year)
+    return wh.read(mart.FACT).where(F.col("year") == year)
+
+
+def mart_stage_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
+    """Work table of one year's distinct payments with business keys."""
+    wh = _layers(spark, source_dir, warehouse_dir, "mart-stage", year)
+    return wh.read(mart.WORK)
+
+
+def mart_dimensions(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Billing-period and document-type dimensions after the runs 2018..2023."""
+    wh = _layers(spark, source_dir, warehouse_dir, "mart-dims", LAST_YEAR)
+    return mart.dimensions_view(wh)
+
+
+def mart_fact_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
+    """Payment fact of one year: count and total per billing period and document type."""
+    wh = _layers(spark, source_dir, warehouse_dir, "mart-fact", year)
+    return wh.read(mart.FACT).where(F.col("year") == year)
+
+
+def payment_fact_rollup(spark, source_dir) -> DataFrame:
+    """Payment totals by year and document type, with per-year and grand totals."""
+    payments = mart.payments_of_years(spark, source_dir, vault.FIRST_VAULT_YEAR, LAST_YEAR)
+    return mart.fact_rollup(payments)
