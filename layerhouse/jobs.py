@@ -11,14 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from layerhouse import schemas
-from layerhouse.plans import lake, layers, mart, vault, vault_checks
+from layerhouse.functions.parse import epoch_millis_text, int_text, money_text, period_text, time_text
+from layerhouse.plans import lake, layers, mart, quality, vault, vault_checks
 from layerhouse.session import run_dir
+from layerhouse.sources.warehouse import Warehouse
 
 DEFAULT_YEAR = 2021
 LAST_YEAR = 2023
 
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("feed", StringType(), True),
+        StructField("column_name", StringType(), True),
+        StructField("raw_value", StringType(), True),
+        StructField("occurrences", LongType(), True),
+    ]
+)
+
 
 def _lake(spark: SparkSession, name: str, warehouse_dir: str | None):
     return lake.lake_warehouse(spark, warehouse_dir or run_dir(spark, name))
@@ -286,3 +298,64 @@ def payment_fact_rollup(spark, source_dir) -> DataFrame:
     """Payment totals by year and document type, with per-year and grand totals."""
     payments = mart.payments_of_years(spark, source_dir, vault.FIRST_VAULT_YEAR, LAST_YEAR)
     return mart.fact_rollup(payments)
+
+
+# -------------------------------------------------------------- quality
+
+
+def staging_profile(spark, source_dir) -> DataFrame:
+    """Rows, NULLs, blanks and values failing their typing rule, per feed column."""
+    return quality.all_feeds(spark, source_dir, quality.profile)
+
+
+def staging_bad_values(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Quarantine list of raw values failing typing, written to ``staging_quarantine``."""
+    wh = Warehouse(spark, warehouse_dir or run_dir(spark, "quarantine"))
+    wh.declare("staging_quarantine", QUARANTINE_SCHEMA)
+    wh.replace(quality.all_feeds(spark, source_dir, quality.bad_values), "staging_quarantine")
+    return wh.read("staging_quarantine")
+
+
+def staging_repeat_counts(spark, source_dir) -> DataFrame:
+    """Exact repeated rows per feed."""
+    return quality.all_feeds(spark, source_dir, quality.repeat_counts)
+
+
+def billing_period_parse(spark, source_dir) -> DataFrame:
+    """Raw billing-period texts and the integer period each becomes."""
+    cols = [("stg_billing", "billing_period"), ("stg_payment", "billing_period")]
+    return quality.raw_dictionary(spark, source_dir, cols, period_text, "period")
+
+
+def money_parse(spark, source_dir) -> DataFrame:
+    """Raw amount texts and the decimal(20,2) each becomes."""
+    cols = [("stg_billing", "sum"), ("stg_payment", "sum")]
+    return quality.raw_dictionary(spark, source_dir, cols, money_text, "amount")
+
+
+def lenient_int_parse(spark, source_dir) -> DataFrame:
+    """Raw integer texts and the 32-bit integer each becomes."""
+    cols = [
+        ("stg_traffic", "bytes_sent"),
+        ("stg_traffic", "bytes_received"),
+        ("stg_payment", "pay_doc_num"),
+        ("stg_issue", "user_id"),
+    ]
+    return quality.raw_dictionary(spark, source_dir, cols, int_text, "value")
+
+
+def timestamp_text_parse(spark, source_dir) -> DataFrame:
+    """Raw date-time texts and the timestamp each becomes."""
+    cols = [
+        ("stg_billing", "created_at"),
+        ("stg_payment", "pay_date"),
+        ("stg_issue", "start_time"),
+        ("stg_issue", "end_time"),
+    ]
+    return quality.raw_dictionary(spark, source_dir, cols, time_text, "ts")
+
+
+def epoch_millis_parse(spark, source_dir) -> DataFrame:
+    """Raw traffic epoch texts and the UTC event time each becomes."""
+    cols = [("stg_traffic", "timestamp")]
+    return quality.raw_dictionary(spark, source_dir, cols, epoch_millis_text, "event_ts")
