@@ -11,17 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from layerhouse import schemas
 from layerhouse.functions.parse import epoch_millis_text, int_text, money_text, period_text, time_text
-from layerhouse.plans import lake, layers, mart, quality, vault, vault_checks
+from layerhouse.plans import billing, issues, lake, layers, mart, quality, subscribers, traffic, vault, vault_checks
 from layerhouse.session import run_dir
+from layerhouse.sources.staging import read_feed
 from layerhouse.sources.warehouse import Warehouse
 
 DEFAULT_YEAR = 2021
 LAST_YEAR = 2023
 
+CURRENT_CHARGES_SCHEMA = StructType(
+    [f for f in schemas.ODS_BILLING.fields if f.name != "year"]
+)
+TARIFF_HISTORY_SCHEMA = StructType(
+    [
+        StructField("user_id", IntegerType(), True),
+        StructField("service", StringType(), True),
+        StructField("tariff", StringType(), True),
+        StructField("valid_from", IntegerType(), True),
+        StructField("valid_to", IntegerType(), True),
+    ]
+)
+PHONE_HISTORY_SCHEMA = StructType(
+    [
+        StructField("user_id", IntegerType(), True),
+        StructField("phone", StringType(), True),
+        StructField("valid_from", schemas.TS, True),
+        StructField("valid_to", schemas.TS, True),
+        StructField("is_current", BooleanType(), True),
+    ]
+)
+TRAFFIC_DEDUP_SCHEMA = StructType(
+    list(schemas.ODS_TRAFFIC.fields) + [StructField("copies", LongType(), True)]
+)
 QUARANTINE_SCHEMA = StructType(
     [
         StructField("feed", StringType(), True),
@@ -359,3 +384,179 @@ def epoch_millis_parse(spark, source_dir) -> DataFrame:
     """Raw traffic epoch texts and the UTC event time each becomes."""
     cols = [("stg_traffic", "timestamp")]
     return quality.raw_dictionary(spark, source_dir, cols, epoch_millis_text, "event_ts")
+
+
+# ------------------------------------------------------------- billing
+
+
+def _charges(spark, source_dir) -> DataFrame:
+    return lake.typed_feed(spark, source_dir, "billing")
+
+
+def _payments(spark, source_dir) -> DataFrame:
+    return lake.typed_feed(spark, source_dir, "payment")
+
+
+def monthly_billing_by_service(spark, source_dir) -> DataFrame:
+    """Revenue mart: charges, total and users per billing month and service."""
+    return billing.monthly_by_service(_charges(spark, source_dir))
+
+
+def billing_payment_balance(spark, source_dir) -> DataFrame:
+    """Billed against paid per subscriber and billing month."""
+    return billing.payment_balance(_charges(spark, source_dir), _payments(spark, source_dir))
+
+
+def billing_cross_year_charges(spark, source_dir) -> DataFrame:
+    """Charges created in another year than the month they bill."""
+    return billing.cross_year_charges(_charges(spark, source_dir))
+
+
+def billing_current_charges(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Upsert all charges into the current-charges table; latest charge per key wins."""
+    wh = Warehouse(spark, warehouse_dir or run_dir(spark, "current-charges"))
+    wh.declare("billing_current_charges", CURRENT_CHARGES_SCHEMA)
+    wh.create("billing_current_charges")
+    return billing.upsert_current_charges(wh, "billing_current_charges", _charges(spark, source_dir))
+
+
+def revenue_running_total(spark, source_dir) -> DataFrame:
+    """Monthly charges per service with the running total since the first month."""
+    return billing.running_totals(_charges(spark, source_dir))
+
+
+def unpaid_periods(spark, source_dir) -> DataFrame:
+    """Billing months with a positive bill and no payment for that month."""
+    return billing.unpaid(_charges(spark, source_dir), _payments(spark, source_dir))
+
+
+def tariff_history(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Type-2 tariff history per subscriber and service, written as a table."""
+    wh = Warehouse(spark, warehouse_dir or run_dir(spark, "tariff-history"))
+    wh.declare("tariff_history", TARIFF_HISTORY_SCHEMA)
+    wh.replace(billing.tariff_history(_charges(spark, source_dir)), "tariff_history")
+    return wh.read("tariff_history")
+
+
+def tariff_changes(spark, source_dir) -> DataFrame:
+    """Tariff moves per year, service and (from, to) pair."""
+    return billing.tariff_changes(billing.tariff_history(_charges(spark, source_dir)))
+
+
+# -------------------------------------------------------------- issues
+
+
+def _tickets(spark, source_dir) -> DataFrame:
+    return lake.typed_feed(spark, source_dir, "issue")
+
+
+def issue_resolution_stats(spark, source_dir) -> DataFrame:
+    """Closed tickets per year and service and how long they took."""
+    return issues.resolution_stats(_tickets(spark, source_dir), vault.FIRST_VAULT_YEAR, LAST_YEAR)
+
+
+def open_issue_backlog(spark, source_dir) -> DataFrame:
+    """Tickets still open at each year end 2018..2023, per service."""
+    raw = read_feed(spark, source_dir, "stg_issue").distinct()
+    return issues.backlog(lake.typed_issue(raw), vault.FIRST_VAULT_YEAR, LAST_YEAR)
+
+
+def issue_title_counts(spark, source_dir) -> DataFrame:
+    """Ticket volume per normalised subject and year opened."""
+    return issues.title_counts(_tickets(spark, source_dir))
+
+
+def issue_near_duplicates(spark, source_dir) -> DataFrame:
+    """Pairs of one subscriber's tickets with nearly the same description."""
+    return issues.near_duplicates(_tickets(spark, source_dir))
+
+
+# ------------------------------------------------------------- traffic
+
+
+def _traffic(spark, source_dir) -> DataFrame:
+    return lake.typed_years(spark, source_dir, "traffic", vault.FIRST_VAULT_YEAR, LAST_YEAR)
+
+
+def traffic_daily_usage(spark, source_dir) -> DataFrame:
+    """Per subscriber and UTC day: records, bytes and devices."""
+    return traffic.daily_usage(_traffic(spark, source_dir))
+
+
+def traffic_top_users_year(spark, source_dir) -> DataFrame:
+    """The ten heaviest downloaders of each year."""
+    return traffic.top_users(_traffic(spark, source_dir))
+
+
+def traffic_device_usage_year(spark, source_dir) -> DataFrame:
+    """Per device and year: users, records, bytes and addresses."""
+    return traffic.device_usage(_traffic(spark, source_dir))
+
+
+def traffic_sessions(spark, source_dir) -> DataFrame:
+    """Usage sessions per subscriber (gaps of at most 30 minutes)."""
+    return traffic.usage_sessions(_traffic(spark, source_dir))
+
+
+def traffic_distinct_devices_approx(spark, source_dir) -> DataFrame:
+    """Approximate distinct devices per subscriber and year."""
+    return traffic.distinct_devices_approx(_traffic(spark, source_dir))
+
+
+def traffic_bytes_quantiles_approx(spark, source_dir) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of bytes received per year."""
+    return traffic.bytes_quantiles_approx(_traffic(spark, source_dir))
+
+
+def traffic_daily_active_users_approx(spark, source_dir) -> DataFrame:
+    """Approximate distinct active subscribers per UTC day."""
+    return traffic.daily_active_users_approx(_traffic(spark, source_dir))
+
+
+def traffic_dedup(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Typed traffic 2018..2023 with exact repeats collapsed, written by year."""
+    wh = Warehouse(spark, warehouse_dir or run_dir(spark, "traffic-dedup"))
+    wh.declare("traffic_dedup", TRAFFIC_DEDUP_SCHEMA, "year")
+    years = range(vault.FIRST_VAULT_YEAR, LAST_YEAR + 1)
+    wh.overwrite_partitions(traffic.dedup(_traffic(spark, source_dir)), "traffic_dedup", years)
+    return wh.read("traffic_dedup")
+
+
+def user_phone_scd2(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Type-2 phone history per subscriber from payments 2018..2023, written as a table."""
+    wh = Warehouse(spark, warehouse_dir or run_dir(spark, "phone-history"))
+    wh.declare("user_phone_scd2", PHONE_HISTORY_SCHEMA)
+    payments = vault.typed_payments_years(spark, source_dir, vault.FIRST_VAULT_YEAR, LAST_YEAR)
+    wh.replace(subscribers.phone_history(payments), "user_phone_scd2")
+    return wh.read("user_phone_scd2")
+
+
+def traffic_by_phone_version(spark, source_dir) -> DataFrame:
+    """Traffic attributed to the phone each subscriber had at event time."""
+    payments = vault.typed_payments_years(spark, source_dir, vault.FIRST_VAULT_YEAR, LAST_YEAR)
+    return traffic.by_phone_version(_traffic(spark, source_dir), subscribers.phone_history(payments))
+
+
+# --------------------------------------------------------- subscribers
+
+
+def user_year_profile(spark, source_dir) -> DataFrame:
+    """One row per subscriber and year: charges, payments, traffic, closed tickets."""
+    return subscribers.year_profile(
+        _charges(spark, source_dir),
+        _payments(spark, source_dir),
+        lake.typed_feed(spark, source_dir, "traffic"),
+        _tickets(spark, source_dir),
+        vault.FIRST_VAULT_YEAR,
+        LAST_YEAR,
+    )
+
+
+def shared_identity_groups(spark, source_dir) -> DataFrame:
+    """Subscribers tied together by shared accounts or phone numbers."""
+    return subscribers.shared_identity_groups(read_feed(spark, source_dir, "stg_payment"))
+
+
+def payment_doc_conflicts(spark, source_dir) -> DataFrame:
+    """Payment documents sent more than once with different amounts."""
+    return subscribers.doc_conflicts(_payments(spark, source_dir))

@@ -47,7 +47,8 @@ class Warehouse:
         """The whole table; an absent table reads as empty with its schema."""
         schema = self._schemas[name]
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+            return df.select(*[f.name for f in schema.fields])
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
