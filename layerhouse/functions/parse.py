@@ -106,3 +106,12 @@ def in_years(ts: Column | str, first: int, last: int) -> Column:
     """``first <= year(ts) <= last`` as a half-open range."""
     ts = _col(ts)
     return (ts >= year_start(first)) & (ts < year_start(last + 1))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the hour of a zone-less timestamp, built from its own fields
+    (``date_trunc`` would pass through the session time zone)."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )

@@ -18,6 +18,8 @@ from layerhouse.functions.parse import epoch_millis_text, int_text, money_text,
 from layerhouse.plans import billing, issues, lake, layers, mart, quality, subscribers, traffic, vault, vault_checks
 from layerhouse.session import run_dir
 from layerhouse.sources.staging import read_feed
+from layerhouse.streaming import payments as stream_payments
+from layerhouse.streaming import traffic as stream_traffic
 from layerhouse.sources.warehouse import Warehouse
 
 DEFAULT_YEAR = 2021
@@ -560,3 +562,35 @@ def shared_identity_groups(spark, source_dir) -> DataFrame:
 def payment_doc_conflicts(spark, source_dir) -> DataFrame:
     """Payment documents sent more than once with different amounts."""
     return subscribers.doc_conflicts(_payments(spark, source_dir))
+
+
+# ----------------------------------------------------------- streaming
+
+
+def traffic_stream_to_ods(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Stream raw traffic into the typed, year-partitioned table (quarantining
+    unreadable times); returns the typed table once the feed is read."""
+    wh = stream_traffic.stream_warehouse(spark, warehouse_dir or run_dir(spark, "traffic-stream"))
+    stream_traffic.run_all(stream_traffic.ingest(wh, source_dir, "stg_traffic.parquet"))
+    return wh.read(stream_traffic.ODS)
+
+
+def traffic_hourly_usage_stream(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Streaming hourly usage per subscriber; late records count in their own hour."""
+    wh = stream_traffic.stream_warehouse(spark, warehouse_dir or run_dir(spark, "hourly-stream"))
+    stream_traffic.run_all([stream_traffic.hourly_usage(wh, source_dir, "stg_traffic.parquet")])
+    return stream_traffic.hourly_view(wh)
+
+
+def dm_traffic_stream(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """The per-user yearly traffic mart kept current from the traffic stream."""
+    wh = stream_traffic.stream_warehouse(spark, warehouse_dir or run_dir(spark, "mart-stream"))
+    stream_traffic.run_all([stream_traffic.traffic_mart(wh, source_dir, "stg_traffic.parquet")])
+    return wh.read(stream_traffic.MART)
+
+
+def payment_stream_dedup(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    """Stream payments into the typed table, dropping exact resends."""
+    wh = stream_payments.stream_warehouse(spark, warehouse_dir or run_dir(spark, "payment-stream"))
+    stream_traffic.run_all([stream_payments.ingest_distinct(wh, source_dir, "stg_payment.parquet")])
+    return wh.read(stream_payments.ODS)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerhouse.functions.parse import hour_start
+
 
 def change_versions(
     df: DataFrame, keys: list[str], order: list[str], value: str, start: str
@@ -42,7 +44,7 @@ def sessions(
     ts: str,
     gap_seconds: int,
     measures: dict[str, Column],
-    bucket: str = "hour",
+    bucket=hour_start,
 ) -> DataFrame:
     """Sessions of ``events`` per ``key``: a new one starts at a key's first
     event and at every event more than ``gap_seconds`` after the previous one
@@ -50,9 +52,10 @@ def sessions(
 
     Returns ``key``, ``session_start``, ``session_end``, ``records`` and the
     given aggregate ``measures``. Events with NULL key or time are skipped.
+    ``bucket`` maps a time to its bucket and must not decrease with time.
     """
     ev = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
-        "_bucket", F.date_trunc(bucket, F.col(ts))
+        "_bucket", bucket(F.col(ts))
     )
     # 1. Inside each (key, bucket): gaps to the previous event of the bucket.
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
