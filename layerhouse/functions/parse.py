@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space at either end of a value (spaces, tabs, line breaks).
-EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a value: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 # Integer text: optional sign, digits, optional fraction that is cut off.
 INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INT_PART = r"^[+-]?[0-9]+"
 # Money text: optional sign, digits, optional fraction; no exponent or comma.
 MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Time text: a full date, optionally ' ' or 'T' and a time with optional fraction.
@@ -31,8 +31,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove white space at both ends (a character set, not a regex)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -52,12 +52,12 @@ def int_text(c: Column | str, type_name: str = "int") -> Column:
     The fraction is cut toward zero; values out of range give NULL.
     """
     s = strip_space(c)
-    return F.when(s.rlike(INT_TEXT), F.regexp_extract(s, INT_PART, 0).try_cast(type_name))
+    return F.when(s.rlike(INT_TEXT), F.substring_index(s, ".", 1).try_cast(type_name))
 
 
 def period_text(c: Column | str) -> Column:
     """Billing period: remove every '-', then the integer rule ('2019-03'->201903)."""
-    return int_text(F.regexp_replace(_col(c), "-", ""))
+    return int_text(F.replace(_col(c), F.lit("-"), F.lit("")))
 
 
 def money_text(c: Column | str) -> Column:
@@ -69,7 +69,7 @@ def money_text(c: Column | str) -> Column:
 def time_text(c: Column | str) -> Column:
     """'yyyy-MM-dd[( |T)HH:mm:ss[.f]]' to timestamp_ntz; impossible dates NULL."""
     c = _col(c)
-    return F.when(c.rlike(TIME_TEXT), F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(c.rlike(TIME_TEXT), F.translate(c, "T", " ").try_cast("timestamp_ntz"))
 
 
 def epoch_ms_value(c: Column | str) -> Column:

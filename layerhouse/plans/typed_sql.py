@@ -10,8 +10,9 @@ from __future__ import annotations
 
 
 def strip(x: str) -> str:
-    """Remove white space at both ends."""
-    return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+    """Remove white space at both ends: space, tab, line feed, vertical tab,
+    form feed, carriage return."""
+    return f"trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
 def int_rule(x: str, sql_type: str = "INTEGER") -> str:
