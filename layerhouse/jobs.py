@@ -266,7 +266,7 @@ def vault_reconciliation(spark, source_dir, warehouse_dir=None) -> DataFrame:
 def _layers(spark, source_dir, warehouse_dir, name, last_year):
     wh = layers.warehouse_for_layers(spark, warehouse_dir or run_dir(spark, name))
     ctx = layers.LoadContext(spark, source_dir, wh)
-    plan = layers.read_plan(spark, source_dir)
+    plan = layers.plan_rows(layers.read_plan(spark, source_dir))
     for y in range(vault.FIRST_VAULT_YEAR, last_year + 1):
         layers.warehouse_load(ctx, plan, y)
     return wh

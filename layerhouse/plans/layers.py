@@ -165,18 +165,20 @@ def read_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def load_layer(ctx: LoadContext, plan: DataFrame, layer: str, run_year: int | None) -> list[dict]:
+def plan_rows(plan: DataFrame) -> list:
+    """The control rows of a step plan, in id order (a handful of rows)."""
+    return plan.orderBy("tbl_id").select("layer", "tbl_id", "tbl_name", "action", "tbl_fill_query").collect()
+
+
+def load_layer(ctx: LoadContext, plan, layer: str, run_year: int | None) -> list[dict]:
     """Run one layer's steps in id order; returns what ran.
 
-    A step without a fill statement raises before anything of it is cleared;
-    the steps before it stay written.
+    ``plan`` is a step-plan DataFrame or its collected rows. A step without a
+    fill statement raises before anything of it is cleared; the steps before
+    it stay written.
     """
-    steps = (
-        plan.where(F.col("layer") == layer)
-        .orderBy("tbl_id")
-        .select("tbl_id", "tbl_name", "action", "tbl_fill_query")
-        .collect()
-    )
+    rows = plan if isinstance(plan, list) else plan_rows(plan)
+    steps = [r for r in rows if r["layer"] == layer]
     done = []
     for s in steps:
         if s["action"] == "fail":
@@ -198,12 +200,13 @@ def load_layer(ctx: LoadContext, plan: DataFrame, layer: str, run_year: int | No
     return done
 
 
-def warehouse_load(ctx: LoadContext, plan: DataFrame, run_year: int) -> list[dict]:
+def warehouse_load(ctx: LoadContext, plan, run_year: int) -> list[dict]:
     """One run of every layer in order for ``run_year``."""
     vault.create_vault_tables(ctx.warehouse)
     mart.create_mart_tables(ctx.warehouse)
+    rows = plan if isinstance(plan, list) else plan_rows(plan)
     done = []
     for layer in LAYER_ORDER:
         dated = run_year if layer in DATED_LAYERS else None
-        done.extend(load_layer(ctx, plan, layer, dated))
+        done.extend(load_layer(ctx, rows, layer, dated))
     return done

@@ -31,6 +31,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._schemas: dict[str, StructType] = {}
         self._partition: dict[str, str | None] = {}
+        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -114,6 +115,9 @@ class Warehouse:
 
     def create(self, name: str) -> None:
         """Create an empty table if it does not exist yet."""
+        if name in self._created:
+            return
+        self._created.add(name)
         cols = [f.name for f in self._schemas[name].fields]
         empty = self.spark.createDataFrame([], self._schemas[name]).select(*cols)
         writer = empty.write.mode("ignore")
