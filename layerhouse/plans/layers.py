@@ -202,8 +202,6 @@ def load_layer(ctx: LoadContext, plan, layer: str, run_year: int | None) -> list
 
 def warehouse_load(ctx: LoadContext, plan, run_year: int) -> list[dict]:
     """One run of every layer in order for ``run_year``."""
-    vault.create_vault_tables(ctx.warehouse)
-    mart.create_mart_tables(ctx.warehouse)
     rows = plan if isinstance(plan, list) else plan_rows(plan)
     done = []
     for layer in LAYER_ORDER:

@@ -124,8 +124,8 @@ def load_work_table(wh: Warehouse, year: int) -> DataFrame:
 def load_dimension(wh: Warehouse, dimension: str) -> None:
     """Append values of one dimension in the work table not seen by earlier runs.
 
-    The run is the work table's payment year; values seen by earlier runs are
-    left out, and the run writes only its own partition, so it can repeat.
+    The run is the work table's payment year; values the dimension already
+    holds are left out, so a run can repeat.
     """
     table, key = DIMENSIONS[dimension]
     work = wh.read(WORK)
@@ -133,14 +133,14 @@ def load_dimension(wh: Warehouse, dimension: str) -> None:
     if run_year is None:
         return
     values = work.select(F.col(key).alias("key_value")).where(F.col("key_value").isNotNull()).distinct()
-    earlier = wh.read(table).where(F.col("run_year") < run_year).select("key_value")
-    new = values.join(earlier, "key_value", "left_anti").select(
+    held = wh.read(table).select("key_value")
+    new = values.join(held, "key_value", "left_anti").select(
         hash_of(F.col("key_value")).alias("dim_pk"),
         "key_value",
         F.lit(run_year).alias("first_year"),
         F.lit(run_year).alias("run_year"),
     )
-    wh.overwrite_partition(new, table, run_year)
+    wh.append(new, table)
 
 
 def load_dimensions(wh: Warehouse) -> None:

@@ -5,9 +5,11 @@ hashed stage (load date 1 January of the year), appends new keys to the four
 hubs and new combinations to the link, then appends to both satellites.
 
 Hubs, the link and satellites are append-only tables partitioned by
-``run_year``, the yearly run that appended the rows. A run writes only its
-own partition, computed from rows of earlier runs, so repeating or resuming a
-run never doubles rows, and the rows a run added are simply its partition.
+``run_year``, the yearly run that appended the rows. Hubs and the link
+append only keys they do not hold yet, so repeating a run adds nothing.
+Satellites write only their run's partition, computed from rows of earlier
+runs, so repeating or resuming a run never doubles rows either. The rows a
+run added are its ``run_year`` partition.
 
 The satellite rule (``history="cumulative"``) follows the yearly loads it
 replaces: the source is every stage row loaded up to the run date, the
@@ -235,52 +237,42 @@ def _stage_upto(wh: Warehouse, run_year: int) -> DataFrame:
     return wh.read(STAGE).where(F.col("year") <= run_year)
 
 
-def _new_keys(wh: Warehouse, table: str, pk: str, cols: list[str], run_year: int) -> DataFrame:
-    """Keys in the stage up to ``run_year`` that no earlier run appended."""
+def _new_keys(wh: Warehouse, stage: DataFrame, table: str, pk: str, cols: list[str]) -> DataFrame:
+    """Keys of ``stage`` the table does not hold yet, with their first load."""
     cand = (
-        _stage_upto(wh, run_year)
-        .where(F.col(pk).isNotNull())
+        stage.where(F.col(pk).isNotNull())
         .groupBy(*cols)
         .agg(F.min("load_date").alias("load_date"), F.min("record_source").alias("record_source"))
     )
-    existing = wh.read(table).where(F.col("run_year") < run_year).select(pk)
-    return cand.join(existing, on=pk, how="left_anti").withColumn("run_year", F.lit(run_year))
+    existing = wh.read(table).select(pk)
+    return cand.join(existing, on=pk, how="left_anti")
 
 
 def load_hub(wh: Warehouse, hub: Hub, run_year: int) -> None:
     """Append the business keys first seen by run ``run_year``."""
-    new = _new_keys(wh, hub.table, hub.pk, [hub.pk, hub.key], run_year)
-    wh.overwrite_partition(new, hub.table, run_year)
+    new = _new_keys(wh, _stage_upto(wh, run_year), hub.table, hub.pk, [hub.pk, hub.key])
+    wh.append(new.withColumn("run_year", F.lit(run_year)), hub.table)
 
 
 def load_link(wh: Warehouse, run_year: int) -> None:
     """Append the key combinations first seen by run ``run_year``."""
-    new = _new_keys(wh, LINK.table, LINK.pk, [LINK.pk, *LINK.hub_pks], run_year)
-    wh.overwrite_partition(new, LINK.table, run_year)
+    new = _new_keys(wh, _stage_upto(wh, run_year), LINK.table, LINK.pk, [LINK.pk, *LINK.hub_pks])
+    wh.append(new.withColumn("run_year", F.lit(run_year)), LINK.table)
 
 
 def load_keys_backfill(wh: Warehouse, first: int, last: int) -> None:
     """Hubs and link for runs ``first..last`` in one pass each.
 
-    Equal to the yearly runs in order: each key goes to the run of its first
-    load year, and keys that earlier runs appended are left out.
+    Equal to the yearly runs in order: each new key is filed under the run of
+    its first load year, and keys already held are left out.
     """
-    years = range(first, last + 1)
     stage = wh.read(STAGE).where(F.col("year").between(first, last))
     targets = [(h.table, h.pk, [h.pk, h.key]) for h in HUBS] + [
         (LINK.table, LINK.pk, [LINK.pk, *LINK.hub_pks])
     ]
     for table, pk, cols in targets:
-        cand = (
-            stage.where(F.col(pk).isNotNull())
-            .groupBy(*cols)
-            .agg(F.min("load_date").alias("load_date"), F.min("record_source").alias("record_source"))
-        )
-        existing = wh.read(table).where(F.col("run_year") < first).select(pk)
-        new = cand.join(existing, on=pk, how="left_anti").withColumn(
-            "run_year", F.year("load_date")
-        )
-        wh.overwrite_partitions(new, table, years)
+        new = _new_keys(wh, stage, table, pk, cols)
+        wh.append(new.withColumn("run_year", F.year("load_date")), table)
 
 
 # ------------------------------------------------------------- satellites
@@ -333,7 +325,6 @@ def load_satellite(wh: Warehouse, sat: Satellite, run_year: int, history: str =
 
 def run_year(wh: Warehouse, source_dir: str, year: int) -> None:
     """One yearly vault run; earlier years must have run already."""
-    create_vault_tables(wh)
     load_stage_year(wh, source_dir, year)
     for h in HUBS:
         load_hub(wh, h, year)
@@ -357,7 +348,6 @@ def backfill(
     they are loaded year by year, ascending. Each step writes its own
     partitions, so a failed backfill resumes by running it again.
     """
-    create_vault_tables(wh)
     load_stage_years(wh, source_dir, first, last)
     load_keys_backfill(wh, first, last)
     for y in range(first, last + 1):
