@@ -15,7 +15,19 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 from layerhouse import schemas
 from layerhouse.functions.parse import epoch_millis_text, int_text, money_text, period_text, time_text
-from layerhouse.plans import billing, issues, lake, layers, mart, quality, subscribers, traffic, vault, vault_checks
+from layerhouse.plans import (
+    billing,
+    issues,
+    lake,
+    layers,
+    mart,
+    predictive,
+    quality,
+    subscribers,
+    traffic,
+    vault,
+    vault_checks,
+)
 from layerhouse.session import run_dir
 from layerhouse.sources.staging import read_feed
 from layerhouse.streaming import payments as stream_payments
@@ -594,3 +606,28 @@ def payment_stream_dedup(spark, source_dir, warehouse_dir=None) -> DataFrame:
     wh = stream_payments.stream_warehouse(spark, warehouse_dir or run_dir(spark, "payment-stream"))
     stream_traffic.run_all([stream_payments.ingest_distinct(wh, source_dir, "stg_payment.parquet")])
     return wh.read(stream_payments.ODS)
+
+
+# ---------------------------------------------------------- predictive
+
+
+def traffic_anomaly_users(spark, source_dir) -> DataFrame:
+    """Subscriber-days whose download volume is far outside their own usual days."""
+    return predictive.anomalous_days(_traffic(spark, source_dir))
+
+
+def traffic_user_clusters(spark, source_dir) -> DataFrame:
+    """K-means usage segments of (subscriber, year) profiles."""
+    return predictive.segment(predictive.usage_profiles(_traffic(spark, source_dir)))
+
+
+def churn_prediction(spark, source_dir, last_train_year=LAST_YEAR - 2) -> DataFrame:
+    """Probability that a subscriber active in a year has no charges or traffic the next year."""
+    profile = user_year_profile(spark, source_dir)
+    return predictive.churn_scores(predictive.churn_features(profile), last_train_year)
+
+
+def payment_amount_forecast(spark, source_dir, horizon=12) -> DataFrame:
+    """Each service's monthly payment total for the next ``horizon`` months."""
+    attributed = predictive.attributed_payments(_charges(spark, source_dir), _payments(spark, source_dir))
+    return predictive.forecast(predictive.monthly_series(attributed), horizon)
