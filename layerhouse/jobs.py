@@ -39,6 +39,7 @@ LAST_YEAR = 2023
 
 CURRENT_CHARGES_SCHEMA = StructType(
     [f for f in schemas.ODS_BILLING.fields if f.name != "year"]
+    + [StructField("period_year", IntegerType(), True)]
 )
 TARIFF_HISTORY_SCHEMA = StructType(
     [
@@ -429,9 +430,9 @@ def billing_cross_year_charges(spark, source_dir) -> DataFrame:
 def billing_current_charges(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Upsert all charges into the current-charges table; latest charge per key wins."""
     wh = Warehouse(spark, warehouse_dir or run_dir(spark, "current-charges"))
-    wh.declare("billing_current_charges", CURRENT_CHARGES_SCHEMA)
-    wh.create("billing_current_charges")
-    return billing.upsert_current_charges(wh, "billing_current_charges", _charges(spark, source_dir))
+    wh.declare("billing_current_charges", CURRENT_CHARGES_SCHEMA, "period_year")
+    merged = billing.upsert_current_charges(wh, "billing_current_charges", _charges(spark, source_dir))
+    return merged.drop("period_year")
 
 
 def revenue_running_total(spark, source_dir) -> DataFrame:

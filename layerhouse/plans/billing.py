@@ -93,16 +93,21 @@ def upsert_current_charges(wh: Warehouse, table: str, incoming: DataFrame) -> Da
     """Merge charges into the current-charges table: per (user, month, service)
     only the latest issued charge stays.
 
-    The merged result is checkpointed into the shared folder before the table
-    is replaced, so the write never reads the files it overwrites.
+    The table is partitioned by the billed year (``period_year``); only the
+    years the incoming charges touch are read, merged and replaced. The merge
+    is checkpointed into the shared folder first, so the write never reads
+    the files it overwrites.
     """
-    existing = wh.read(table)
-    merged = current_charges(
-        existing.select(*[c for c in existing.columns]).unionByName(
-            incoming.select(*existing.columns)
-        )
+    keyed = current_charges(incoming).withColumn("period_year", (F.col("billing_period") / 100).cast("int"))
+    years = [r[0] for r in keyed.select("period_year").distinct().collect()]
+    if not years:
+        return wh.read(table)
+    existing = wh.read(table).where(F.col("period_year").isin(*years))
+    cols = [f.name for f in wh.schema(table).fields]
+    merged = current_charges(existing.select(*cols).unionByName(keyed.select(*cols))).withColumn(
+        "period_year", (F.col("billing_period") / 100).cast("int")
     )
-    wh.replace(cut_lineage(merged), table)
+    wh.overwrite_partitions(cut_lineage(merged), table, years)
     return wh.read(table)
 
 

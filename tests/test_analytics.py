@@ -219,3 +219,20 @@ def test_near_duplicates_recall_on_many_pairs(spark):
     assert len(truth) > 100
     assert all(k in truth and abs(truth[k] - v) < 1e-12 for k, v in got.items())
     assert len(got) >= 0.95 * len(truth)
+
+
+def test_current_charges_upsert_in_two_batches(spark, sf_dir, duck, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from layerhouse.jobs import CURRENT_CHARGES_SCHEMA
+    from layerhouse.plans import billing, lake
+    from layerhouse.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch_dir)
+    wh.declare("current", CURRENT_CHARGES_SCHEMA, "period_year")
+    charges = lake.typed_feed(spark, sf_dir, "billing")
+    early = charges.where(F.col("created_at") < F.lit("2021-06-01").cast("timestamp_ntz"))
+    late = charges.where(~(F.col("created_at") < F.lit("2021-06-01").cast("timestamp_ntz")) | F.col("created_at").isNull())
+    billing.upsert_current_charges(wh, "current", early)
+    merged = billing.upsert_current_charges(wh, "current", late).drop("period_year")
+    assert_matches_sql(merged, duck, billing_sql.BILLING_CURRENT_CHARGES_SQL)
