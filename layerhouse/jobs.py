@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from layerhouse import schemas
-from layerhouse.functions.parse import epoch_millis_text, int_text, money_text, period_text, time_text
+from layerhouse.functions.parse import epoch_millis_text, in_year, int_text, money_text, period_text, time_text
 from layerhouse.plans import (
     billing,
     issues,
@@ -319,7 +319,7 @@ def warehouse_load_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None
 def mart_stage_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
     """Work table of one year's distinct payments with business keys."""
     wh = _layers(spark, source_dir, warehouse_dir, "mart-stage", year)
-    return wh.read(mart.WORK)
+    return wh.read(mart.WORK).where(in_year(F.col("pay_date"), year))
 
 
 def mart_dimensions(spark, source_dir, warehouse_dir=None) -> DataFrame:

@@ -122,23 +122,26 @@ def load_work_table(wh: Warehouse, year: int) -> DataFrame:
 
 
 def load_dimension(wh: Warehouse, dimension: str) -> None:
-    """Append values of one dimension in the work table not seen by earlier runs.
+    """Append values of one dimension in the work table that it does not hold.
 
-    The run is the work table's payment year; values the dimension already
-    holds are left out, so a run can repeat.
+    A new value's ``first_year`` is the earliest payment year of that value in
+    the work table, so the result is the same whether the work table holds
+    one run's year or has been appended to across runs. Values already held
+    are left out, so a run can repeat.
     """
     table, key = DIMENSIONS[dimension]
     work = wh.read(WORK)
-    run_year = work.select(F.min(F.year("pay_date"))).first()[0]
-    if run_year is None:
-        return
-    values = work.select(F.col(key).alias("key_value")).where(F.col("key_value").isNotNull()).distinct()
+    values = (
+        work.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(F.min(F.year("pay_date")).alias("first_year"))
+    )
     held = wh.read(table).select("key_value")
     new = values.join(held, "key_value", "left_anti").select(
         hash_of(F.col("key_value")).alias("dim_pk"),
         "key_value",
-        F.lit(run_year).alias("first_year"),
-        F.lit(run_year).alias("run_year"),
+        "first_year",
+        F.col("first_year").alias("run_year"),
     )
     wh.append(new, table)
 

@@ -70,3 +70,12 @@ def test_missing_fill_stops_the_layer(spark, sf_dir, scratch_dir):
         layers.load_layer(ctx, plan, "ods", 2020)
     assert wh.read("ods_payment").where(F.col("year") == 2020).count() > 0
     assert wh.read("ods_payment_hashed").count() == 0
+
+
+def test_work_table_appended_when_not_cleared(spark, odd_dir, duck_odd, scratch_dir):
+    # The odd control table registers the work table without a clear statement,
+    # so each run appends to it; the dimensions and the fact must not change.
+    df = jobs.mart_stage_year(spark, odd_dir, year=2020, warehouse_dir=f"{scratch_dir}/stage")
+    assert_matches_sql(df, duck_odd, f"SELECT * FROM {_payments(2020, 2020)} p")
+    dims = jobs.mart_dimensions(spark, odd_dir, warehouse_dir=f"{scratch_dir}/dims")
+    assert_matches_sql(dims, duck_odd, mart_sql.MART_DIMENSIONS_SQL)
