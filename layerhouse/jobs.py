@@ -632,3 +632,8 @@ def payment_amount_forecast(spark, source_dir, horizon=12) -> DataFrame:
     """Each service's monthly payment total for the next ``horizon`` months."""
     attributed = predictive.attributed_payments(_charges(spark, source_dir), _payments(spark, source_dir))
     return predictive.forecast(predictive.monthly_series(attributed), horizon)
+
+
+def staging_feed(spark, source_dir, feed="stg_traffic") -> DataFrame:
+    """One raw feed read under its declared text schema (no inference)."""
+    return read_feed(spark, source_dir, feed)
