@@ -98,10 +98,17 @@ def upsert_current_charges(wh: Warehouse, table: str, incoming: DataFrame) -> Da
     is checkpointed into the shared folder first, so the write never reads
     the files it overwrites.
     """
-    keyed = current_charges(incoming).withColumn("period_year", (F.col("billing_period") / 100).cast("int"))
-    years = [r[0] for r in keyed.select("period_year").distinct().collect()]
+    period_year = (F.col("billing_period") / 100).cast("int")
+    years = [
+        r[0]
+        for r in incoming.where(F.col("billing_period").isNotNull())
+        .select(period_year.alias("y"))
+        .distinct()
+        .collect()
+    ]
     if not years:
         return wh.read(table)
+    keyed = current_charges(incoming).withColumn("period_year", period_year)
     existing = wh.read(table).where(F.col("period_year").isin(*years))
     cols = [f.name for f in wh.schema(table).fields]
     merged = current_charges(existing.select(*cols).unionByName(keyed.select(*cols))).withColumn(

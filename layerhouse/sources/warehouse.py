@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -70,32 +70,31 @@ class Warehouse:
             .parquet(f"{self.path(name)}/{part}={int(value)}")
         )
 
-    def overwrite_partitions(self, df: DataFrame, name: str, values: Iterable[int]) -> dict[int, int]:
-        """Replace the given partitions in one pass; returns rows per partition.
+    def overwrite_partitions(self, df: DataFrame, name: str, values: Iterable[int]) -> list[int]:
+        """Replace the given partitions in one pass; returns those that got rows.
 
         ``df`` must hold only rows of the given partitions. Partitions that get
-        no rows are emptied, as a static overwrite would.
+        no rows are emptied, as a static overwrite would. Which partitions get
+        rows is found first from the partition column alone, so column pruning
+        keeps that pass to the columns the partition value depends on.
         """
         part = self._partition[name]
         values = sorted({int(v) for v in values})
-        obs = Observation(f"rows_per_{name}")
-        counted = df.observe(
-            obs, *[F.sum((F.col(part) == v).cast("long")).alias(str(v)) for v in values]
-        )
+        present = {
+            r[0] for r in df.where(F.col(part).isin(*values)).select(part).distinct().collect()
+        }
         (
-            counted.select(*[f.name for f in self._schemas[name].fields])
+            df.select(*[f.name for f in self._schemas[name].fields])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(name))
         )
-        metrics = obs.get
-        rows = {v: int(metrics.get(str(v)) or 0) for v in values}
         empty = self.spark.createDataFrame([], self._schemas[name])
-        for v, n in rows.items():
-            if n == 0:
+        for v in values:
+            if v not in present:
                 self.overwrite_partition(empty, name, v)
-        return rows
+        return sorted(present)
 
     def append(self, df: DataFrame, name: str) -> None:
         cols = [f.name for f in self._schemas[name].fields]
