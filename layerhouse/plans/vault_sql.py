@@ -51,43 +51,77 @@ FROM (
 )"""
 
 
-def satellite_sql(key: str, hashdiff: str, payload: list[str], last: int, history: str) -> str:
-    """Satellite rows after runs 2018..``last``, unrolled run by run."""
+def satellite_ctes(key: str, hashdiff: str, payload: list[str], last: int, history: str, p: str = "") -> list[str]:
+    """CTEs ``{p}s<year>``: the satellite after each run 2018..``last``.
+
+    ``p`` prefixes every CTE name so that two chains fit in one statement;
+    they read a CTE named ``stage``.
+    """
     cols = ", ".join([key, hashdiff, *payload, "effective_date", "load_date", "record_source"])
-    ctes = [
-        f"stage AS {stage_sql(FIRST, last)}",
-        f"s{FIRST - 1} AS (SELECT {cols} FROM stage WHERE false)",
-    ]
+    ctes = [f"{p}s{FIRST - 1} AS (SELECT {cols} FROM stage WHERE false)"]
     for y in range(FIRST, last + 1):
-        prev = f"s{y - 1}"
+        prev = f"{p}s{y - 1}"
         if history == "cumulative":
             ctes.append(
-                f"src{y} AS (SELECT DISTINCT {cols} FROM stage "
+                f"{p}src{y} AS (SELECT DISTINCT {cols} FROM stage "
                 f"WHERE load_date <= TIMESTAMP '{y}-01-01 00:00:00' AND {key} IS NOT NULL)"
             )
             ctes.append(
-                f"upd{y} AS (SELECT * FROM {prev} s WHERE s.{key} IN (SELECT {key} FROM src{y}) "
-                f"AND s.load_date <= (SELECT max(load_date) FROM src{y}))"
+                f"{p}upd{y} AS (SELECT * FROM {prev} s WHERE s.{key} IN (SELECT {key} FROM {p}src{y}) "
+                f"AND s.load_date <= (SELECT max(load_date) FROM {p}src{y}))"
             )
-            latest_from = f"upd{y}"
+            latest_from = f"{p}upd{y}"
         else:
             ctes.append(
-                f"src{y} AS (SELECT DISTINCT {cols} FROM stage "
+                f"{p}src{y} AS (SELECT DISTINCT {cols} FROM stage "
                 f"WHERE year(load_date) = {y} AND {key} IS NOT NULL)"
             )
             latest_from = prev
         ctes.append(
-            f"lat{y} AS (SELECT {key}, {hashdiff} FROM (SELECT *, rank() OVER "
+            f"{p}lat{y} AS (SELECT {key}, {hashdiff} FROM (SELECT *, rank() OVER "
             f"(PARTITION BY {key} ORDER BY load_date DESC) AS r FROM {latest_from}) x WHERE r = 1)"
         )
         ctes.append(
-            f"s{y} AS (SELECT * FROM {prev} UNION ALL SELECT src.* FROM src{y} src "
-            f"WHERE NOT EXISTS (SELECT 1 FROM lat{y} l WHERE l.{key} = src.{key} "
+            f"{p}s{y} AS (SELECT * FROM {prev} UNION ALL SELECT src.* FROM {p}src{y} src "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {p}lat{y} l WHERE l.{key} = src.{key} "
             f"AND l.{hashdiff} = src.{hashdiff}))"
         )
+    return ctes
+
+
+def satellite_sql(key: str, hashdiff: str, payload: list[str], last: int, history: str) -> str:
+    """Satellite rows after runs 2018..``last``, unrolled run by run."""
+    ctes = [f"stage AS {stage_sql(FIRST, last)}"] + satellite_ctes(key, hashdiff, payload, last, history)
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM s{last}"
 
 
+def rows_added_sql(last: int) -> str:
+    """(table_name, run_year, rows_added) of the yearly runs 2018..``last``."""
+    ctes = [f"stage AS {stage_sql(FIRST, last)}"]
+    ctes += satellite_ctes("user_pk", "user_hashdiff", ["phone"], last, "cumulative", "u_")
+    ctes += satellite_ctes("pay_pk", "pay_hashdiff", ["pay_doc_num", "pay_date", '"sum"'], last, "cumulative", "p_")
+    keys = [
+        ("dds_hub_user", "user_pk"),
+        ("dds_hub_billing", "billing_period_pk"),
+        ("dds_hub_paydoctype", "pay_doc_type_pk"),
+        ("dds_hub_account", "account_pk"),
+        ("dds_link_payment", "pay_pk"),
+    ]
+    parts = []
+    for y in range(FIRST, last + 1):
+        for table, pk in keys:
+            parts.append(
+                f"SELECT '{table}' AS table_name, {y} AS run_year, (SELECT count(*) FROM "
+                f"(SELECT {pk} FROM stage WHERE {pk} IS NOT NULL GROUP BY {pk} "
+                f"HAVING min(year) = {y}) k) AS rows_added"
+            )
+        for table, p in (("dds_sat_user_info", "u_"), ("dds_sat_link_payment", "p_")):
+            parts.append(
+                f"SELECT '{table}', {y}, (SELECT count(*) FROM {p}s{y}) - (SELECT count(*) FROM {p}s{y - 1})"
+            )
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL ".join(parts)
+
+
 def hub_sql(pk: str, key: str, last: int) -> str:
     return f"""
 SELECT {pk}, {key}, min(load_date) AS load_date, min(record_source) AS record_source
@@ -180,3 +214,8 @@ SELECT y.year,
 FROM y""",
     )
 )
+
+VAULT_BACKFILL_SQL = rows_added_sql(LAST)
+VAULT_LOAD_YEAR_SQL = (
+    f"SELECT table_name, rows_added FROM ({rows_added_sql(LAST)}) r WHERE run_year = {LAST}"
+)

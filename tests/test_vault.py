@@ -128,3 +128,9 @@ def test_vault_load_year_reports_its_run(spark, sf_dir, loaded, scratch_dir):
     want = vault.rows_added(loaded, 2023, 2023).select("table_name", "rows_added").collect()
     ok, msg = same_rows([tuple(r) for r in got], [tuple(r) for r in want])
     assert ok, msg
+
+
+def test_rows_added_match_sql(loaded, duck):
+    assert_matches_sql(vault.rows_added(loaded, 2018, 2023), duck, vault_sql.VAULT_BACKFILL_SQL)
+    last = vault.rows_added(loaded, 2023, 2023).select("table_name", "rows_added")
+    assert_matches_sql(last, duck, vault_sql.VAULT_LOAD_YEAR_SQL)
