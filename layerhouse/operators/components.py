@@ -1,11 +1,12 @@
-"""Connected components of a bipartite member-key graph by label propagation.
-
-Each member starts with its own id as label. A round sends every key the
-smallest label of its members, then gives every member the smallest label of
-its keys. Rounds repeat until no label changes; each round is a pair of
-joins and partial aggregates, and its labels are checkpointed into the
-shared folder so the plan never grows. A key shared by very many members is
-reduced by the partial ``min`` before any shuffle.
+"""Connected components by hooking and pointer jumping.
+
+Every node keeps a parent, at first itself. A round offers each node, and
+the node's present parent, the smallest parent found among its neighbours,
+then lets every node adopt its parent's parent. Trees of parents merge and
+flatten at once, so a chain of n nodes takes about log n rounds rather than
+n. Offers are reduced by ``min`` before they are shuffled, and each round is
+stored in the shared folder: plans stay short, and adaptive execution can
+split the partition of a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -13,33 +14,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.session import cut_lineage
+from layerhouse.session import stored
+
 
-MAX_ROUNDS = 200
+def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component): for every node of an undirected edge list, the
+    smallest node that it is connected with. Loops keep lone nodes."""
+    one_way = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
+    edges = stored(
+        one_way.union(one_way.select("other", "node")).where("node is not null and other is not null").distinct(),
+        "edges",
+    )
+    parents = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("parent"))
+    parents = stored(parents, "parents")
+    while True:
+        offers = (
+            edges.join(parents.withColumnRenamed("node", "other"), "other")
+            .groupBy("node")
+            .agg(F.min("parent").alias("offer"))
+            .join(parents, "node")
+        )
+        hooked = stored(
+            offers.select(F.explode(F.array("node", "parent")).alias("node"), F.least("offer", "parent").alias("parent"))
+            .groupBy("node")
+            .agg(F.min("parent").alias("parent")),
+            "hooked",
+        )
+        above = hooked.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
+        jumped = stored(hooked.join(above, "parent").select("node", F.col("next").alias("parent")), "parents")
+        settled = jumped.join(parents.withColumnRenamed("parent", "before"), "node").where("parent <> before").isEmpty()
+        parents = jumped
+        if settled:
+            return parents.withColumnRenamed("parent", "component")
 
 
 def components(memberships: DataFrame, member: str = "member", key: str = "key") -> DataFrame:
-    """(member, component) where component is the smallest member id reachable.
+    """(member, component) of members that share keys, directly or through
+    others; ``component`` is the smallest member id of the group.
 
-    ``memberships`` holds (member, key) pairs; repeats are removed first.
+    Each key links its members to the smallest of them, so a key with very
+    many members adds one edge a member, never pairs.
     """
-    edges = cut_lineage(
-        memberships.select(F.col(member).alias("m"), F.col(key).alias("k")).distinct()
+    pairs = stored(
+        memberships.select(F.col(member).alias("m"), F.col(key).alias("k")).where("m is not null").distinct(),
+        "memberships",
     )
-    labels = cut_lineage(edges.select("m").distinct().withColumn("label", F.col("m")))
-    for _ in range(MAX_ROUNDS):
-        key_label = edges.join(labels, "m").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_label, "k").groupBy("m").agg(F.min("kl").alias("offer"))
-        updated = cut_lineage(
-            labels.join(offered, "m", "left").select(
-                "m", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
-            )
-        )
-        settled = updated.where(F.col("_changed")).isEmpty()
-        labels = updated.select("m", "label")
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+    smallest = stored(pairs.where("k is not null").groupBy("k").agg(F.min("m").alias("first")), "keys")
+    links = pairs.join(smallest, "k", "left").select("m", F.coalesce("first", "m").alias("first"))
+    return linked_groups(links, "m", "first").withColumnRenamed("node", member)
