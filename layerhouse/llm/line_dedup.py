@@ -89,10 +89,6 @@ def kept_lines(text: pd.Series, bitmap: pd.Series) -> pd.Series:
     return pd.Series([one(t, b) for t, b in zip(text, bitmap)], dtype=object)
 
 
-def _fingerprint(docs: DataFrame):
-    return F.xxhash64(docs["text"])
-
-
 def line_bitmaps(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     """(doc_id, copy, dropped, keep) for each document that loses lines.
 
@@ -103,7 +99,7 @@ def line_bitmaps(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     text have their own bitmap, but count as the same document. Rows without
     an id count as one document, which comes last. Null texts are empty.
     """
-    keys = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _fingerprint(docs).alias("copy"), "text").mapInArrow(
+    keys = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text").mapInArrow(
         _line_keys(least_chars), "key binary, doc_id long, copy long, place int, lines int"
     )
     order = [F.col("key"), F.col("doc_id").asc_nulls_last(), F.col("copy"), F.col("place")]
@@ -133,13 +129,8 @@ def line_bitmaps(docs: DataFrame, least_chars: int = 10) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     """``docs`` with all its columns, the text without the lines that
     ``line_bitmaps`` drops, and their number in the column ``n_dropped``."""
-    bitmaps = line_bitmaps(docs, least_chars).select(
-        F.col("doc_id").alias("_of_doc"), F.col("copy").alias("_of_copy"), F.col("dropped").alias("_dropped"), F.col("keep").alias("_keep")
-    )
-    joined = docs.withColumn("_copy", _fingerprint(docs)).join(
-        bitmaps, F.expr("doc_id <=> _of_doc and _copy = _of_copy"), "left"
-    )
-    return joined.select(
-        *[kept_lines("text", "_keep").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_dropped"],
-        F.coalesce("_dropped", F.lit(0)).alias("n_dropped"),
-    )
+    # The row travels as one value, so that its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    joined = rows.join(line_bitmaps(docs, least_chars), F.expr("id <=> doc_id and hash = copy"), "left")
+    short = joined.select("row", kept_lines("row.text", "keep").alias("short"), F.coalesce("dropped", F.lit(0)).alias("lost"))
+    return short.select(F.col("row").withField("text", F.col("short")).withField("n_dropped", F.col("lost")).alias("row")).select("row.*")

@@ -157,11 +157,7 @@ def mixed_documents(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed
 
 def sampled_documents(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed: int = 1) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``mixed_documents`` samples."""
-    taken = mixed_documents(docs, keep, power, seed).where("sampled").select(
-        F.col("doc_id").alias("_taken_id"), F.col("copy").alias("_taken_copy")
-    )
-    return (
-        docs.withColumn("_copy", F.xxhash64(docs["text"]))
-        .join(taken, F.expr("doc_id <=> _taken_id and _copy = _taken_copy"), "left_semi")
-        .drop("_copy")
-    )
+    taken = mixed_documents(docs, keep, power, seed).where("sampled").select("doc_id", "copy")
+    # The row travels as one value, so that its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    return rows.join(taken, F.expr("id <=> doc_id and hash = copy"), "left_semi").select("row.*")

@@ -245,13 +245,7 @@ def _classes(signed: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFram
 def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class of near-duplicates, that with the
     smallest doc_id, and all its columns."""
-    kept = near_duplicates(docs, threshold).where("stands").select(
-        F.col("doc_id").alias("_kept_id"), F.col("content").alias("_kept_content")
-    ).distinct()
-    content = F.unhex(F.md5(F.coalesce(docs["text"], F.lit(""))))
-    return (
-        docs.withColumn("_content", content)
-        .join(kept, F.expr("_content = _kept_content and doc_id <=> _kept_id"), "left_semi")
-        .dropDuplicates(["_content"])
-        .drop("_content")
-    )
+    kept = near_duplicates(docs, threshold).where("stands").select("doc_id", "content").distinct()
+    # The row travels as one value, so that its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("md5"))
+    return rows.join(kept, F.expr("id <=> doc_id and md5 = content"), "left_semi").dropDuplicates(["md5"]).select("row.*")
