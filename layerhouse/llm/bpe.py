@@ -60,25 +60,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
-def _encoder(model: str):
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-
 def _encoded(model: str):
-    """Adds the ids of each word; equal words in a row are encoded once."""
+    """Adds the ids of each word; equal words must stand together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last, ids = _encoder(model), None, b""
+        tokenizer = Tokenizer.from_str(model)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         for batch in batches:
-            out = []
-            for word in batch["word"].to_pylist():
-                if word != last:
-                    last, ids = word, encode(word)
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "ids"])
+            words = batch["word"].to_pylist()
+            distinct = list(dict.fromkeys(words))
+            encodings = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+            ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(distinct, encodings)}
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([ids[w] for w in words], pa.binary())], [*batch.schema.names, "ids"])
 
     return run
 
@@ -94,11 +88,11 @@ def _rare_words(known):
     """A row for each distinct word of a document that is not in ``known``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = known.value.keys()
+        common = known.value
         for batch in slices(batches):
             rows, words = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
-                found = set(split_words(text)) - common
+                found = [word for word in set(split_words(text)) if word not in common]
                 rows += [row] * len(found)
                 words += found
             yield pa.RecordBatch.from_arrays([batch["row_key"].take(pa.array(rows, pa.int64())), pa.array(words, pa.string())], ["row_key", "word"])
