@@ -29,7 +29,7 @@ from layerhouse.llm.texts import slices
 #: Words encoded up front; about 50 MB in a task's memory.
 FREQUENT = 2**18
 #: Distinct words that a task counts before it passes them on.
-HELD = 2**19
+HELD = 2**17
 #: str.split() also splits at these, which the tokenizers take for symbols.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 BLANKS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
