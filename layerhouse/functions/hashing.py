@@ -16,13 +16,13 @@ from layerhouse.functions.parse import blank_to_null, strip_space
 
 SEPARATOR = "||"
 NULL_TOKEN = "^^"
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def hash_text(c: Column, data_type=None) -> Column:
     """The text a value contributes to a hash."""
     if isinstance(data_type, (TimestampNTZType, TimestampType)):
-        text = F.date_format(c, TIME_FORMAT)
+        # Not date_format, which passes through the session time zone.
+        text = F.substring_index(c.cast("string"), ".", 1)
     elif isinstance(data_type, DecimalType):
         text = c.cast("decimal(38,2)").cast("string")
     else:

@@ -19,7 +19,7 @@ INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Money text: optional sign, digits, optional fraction; no exponent or comma.
 MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Time text: a full date, optionally ' ' or 'T' and a time with optional fraction.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # Epoch milliseconds that map into timestamps of years 0001..9999.
 EPOCH_MS_MIN = -62135596800000
 EPOCH_MS_MAX = 253402300799999
@@ -108,6 +108,18 @@ def in_years(ts: Column | str, first: int, last: int) -> Column:
     return (ts >= year_start(first)) & (ts < year_start(last + 1))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one zone-less timestamp to another, built from their own
+    fields (``timestamp_diff`` would pass through the session time zone)."""
+
+    def of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts)
+
+    start, end = _col(start), _col(end)
+    days = F.date_diff(end.cast("date"), start.cast("date")).cast("long")
+    return days * 86400 + of_day(end) - of_day(start)
+
+
 def hour_start(ts: Column | str) -> Column:
     """Start of the hour of a zone-less timestamp, built from its own fields
     (``date_trunc`` would pass through the session time zone)."""

@@ -29,9 +29,10 @@ from layerhouse.plans import (
     vault_checks,
 )
 from layerhouse.session import run_dir
-from layerhouse.sources.staging import read_feed
+from layerhouse.sources.staging import read_feed, read_text_feed
 from layerhouse.streaming import payments as stream_payments
 from layerhouse.streaming import traffic as stream_traffic
+from layerhouse.streaming.feeds import feed_files
 from layerhouse.sources.warehouse import Warehouse
 
 DEFAULT_YEAR = 2021
@@ -111,6 +112,11 @@ def lake_load_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) ->
     return lake.lake_load_year(_lake(spark, "lake", warehouse_dir), source_dir, year)
 
 
+def lake_load_year_text_feeds(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
+    """The yearly lake run over feeds that come as delimited text."""
+    return lake.lake_load_year(_lake(spark, "lake-text", warehouse_dir), source_dir, year, reader=read_text_feed)
+
+
 def lake_backfill(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
     """Every yearly lake run 2012..``last_year`` in one job; returns the traffic mart."""
     return lake.lake_backfill(_lake(spark, "lake-backfill", warehouse_dir), source_dir, last_year)
@@ -146,45 +152,40 @@ def vault_hashed_stage_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=
     return vault.load_stage_year(_vault(spark, "stage", warehouse_dir), source_dir, year)
 
 
-def _keys_only(spark, source_dir, last_year, warehouse_dir, name):
-    wh = _vault(spark, name, warehouse_dir)
-    vault.backfill(wh, source_dir, last_year, satellites=())
-    return wh
+def _keys(spark, source_dir, last_year, warehouse_dir, table):
+    wh = _vault(spark, table, warehouse_dir)
+    vault.backfill(wh, source_dir, last_year, satellites=(), keys=(table,))
+    return vault.vault_table(wh, table)
 
 
 def hub_user(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
     """Hub of subscribers seen in payments 2018..``last_year``, with first load dates."""
-    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-user")
-    return vault.vault_table(wh, "dds_hub_user")
+    return _keys(spark, source_dir, last_year, warehouse_dir, "dds_hub_user")
 
 
 def hub_billing(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
     """Hub of billing periods seen in payments 2018..``last_year``."""
-    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-billing")
-    return vault.vault_table(wh, "dds_hub_billing")
+    return _keys(spark, source_dir, last_year, warehouse_dir, "dds_hub_billing")
 
 
 def hub_paydoctype(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
     """Hub of payment document types seen in payments 2018..``last_year``."""
-    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-paydoctype")
-    return vault.vault_table(wh, "dds_hub_paydoctype")
+    return _keys(spark, source_dir, last_year, warehouse_dir, "dds_hub_paydoctype")
 
 
 def hub_account(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
     """Hub of accounts seen in payments 2018..``last_year``."""
-    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "hub-account")
-    return vault.vault_table(wh, "dds_hub_account")
+    return _keys(spark, source_dir, last_year, warehouse_dir, "dds_hub_account")
 
 
 def link_payment(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
     """Link of subscriber, account, billing period and document type combinations."""
-    wh = _keys_only(spark, source_dir, last_year, warehouse_dir, "link-payment")
-    return vault.vault_table(wh, vault.LINK.table)
+    return _keys(spark, source_dir, last_year, warehouse_dir, vault.LINK.table)
 
 
 def _satellite(spark, source_dir, last_year, warehouse_dir, sat, history):
     wh = _vault(spark, f"{sat.table}-{history}", warehouse_dir)
-    vault.backfill(wh, source_dir, last_year, histories=(history,), satellites=(sat,))
+    vault.backfill(wh, source_dir, last_year, histories=(history,), satellites=(sat,), keys=())
     table = sat.table if history == "cumulative" else f"{sat.table}_batch"
     return vault.vault_table(wh, table)
 
@@ -234,14 +235,14 @@ def _full_vault(spark, source_dir, warehouse_dir, name):
 def sat_latest_versions(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Current phone version(s) per subscriber from the phone satellite, ties kept."""
     wh = _vault(spark, "sat-latest", warehouse_dir)
-    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_USER,))
+    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_USER,), keys=())
     return vault_checks.latest_versions(vault.vault_table(wh, "dds_sat_user_info"))
 
 
 def pit_user_year(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Point-in-time table: phone satellite load date in force at each year start."""
     wh = _vault(spark, "pit", warehouse_dir)
-    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_USER,))
+    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_USER,), keys=("dds_hub_user",))
     return vault_checks.point_in_time(
         vault.vault_table(wh, "dds_hub_user"),
         vault.vault_table(wh, "dds_sat_user_info"),
@@ -264,7 +265,7 @@ def vault_hash_collisions(spark, source_dir, warehouse_dir=None) -> DataFrame:
 def vault_reconciliation(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Per year: typed payments against the payment satellite, to catch loss or doubles."""
     wh = _vault(spark, "reconcile", warehouse_dir)
-    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_PAYMENT,))
+    vault.backfill(wh, source_dir, LAST_YEAR, satellites=(vault.SAT_PAYMENT,), keys=())
     return vault_checks.reconciliation(
         vault.stage_years(wh, vault.FIRST_VAULT_YEAR, LAST_YEAR),
         vault.vault_table(wh, vault.SAT_PAYMENT.table),
@@ -298,15 +299,10 @@ def load_layer(spark, source_dir, year=DEFAULT_YEAR, layer="ods", warehouse_dir=
     plan = layers.read_plan(spark, source_dir)
     dated = year if layer in layers.DATED_LAYERS else None
     done = layers.load_layer(ctx, plan, layer, dated)
-    out = None
+    out = spark.createDataFrame([], "layer string, tbl_id long, tbl_name string, action string, table_rows long")
     for d in done:
-        rows = wh.read(d["tbl_name"]).select(
-            F.lit(d["layer"]).alias("layer"),
-            F.lit(d["tbl_id"]).cast("long").alias("tbl_id"),
-            F.lit(d["tbl_name"]).alias("tbl_name"),
-            F.lit(d["action"]).alias("action"),
-        ).groupBy("layer", "tbl_id", "tbl_name", "action").agg(F.count(F.lit(1)).alias("table_rows"))
-        out = rows if out is None else out.unionByName(rows)
+        labels = [F.lit(d[c]).cast(out.schema[c].dataType).alias(c) for c in ("layer", "tbl_id", "tbl_name", "action")]
+        out = out.unionByName(wh.read(d["tbl_name"]).agg(F.count(F.lit(1)).alias("table_rows")).select(*labels, "table_rows"))
     return out
 
 
@@ -319,7 +315,7 @@ def warehouse_load_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None
 def mart_stage_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
     """Work table of one year's distinct payments with business keys."""
     wh = _layers(spark, source_dir, warehouse_dir, "mart-stage", year)
-    return wh.read(mart.WORK).where(in_year(F.col("pay_date"), year))
+    return mart.work_table(wh).where(in_year(F.col("pay_date"), year))
 
 
 def mart_dimensions(spark, source_dir, warehouse_dir=None) -> DataFrame:
@@ -584,28 +580,28 @@ def traffic_stream_to_ods(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Stream raw traffic into the typed, year-partitioned table (quarantining
     unreadable times); returns the typed table once the feed is read."""
     wh = stream_traffic.stream_warehouse(spark, warehouse_dir or run_dir(spark, "traffic-stream"))
-    stream_traffic.run_all(stream_traffic.ingest(wh, source_dir, "stg_traffic.parquet"))
+    stream_traffic.run_all(stream_traffic.ingest(wh, feed_files(source_dir, "stg_traffic")))
     return wh.read(stream_traffic.ODS)
 
 
 def traffic_hourly_usage_stream(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Streaming hourly usage per subscriber; late records count in their own hour."""
     wh = stream_traffic.stream_warehouse(spark, warehouse_dir or run_dir(spark, "hourly-stream"))
-    stream_traffic.run_all([stream_traffic.hourly_usage(wh, source_dir, "stg_traffic.parquet")])
+    stream_traffic.run_all([stream_traffic.hourly_usage(wh, feed_files(source_dir, "stg_traffic"))])
     return stream_traffic.hourly_view(wh)
 
 
 def dm_traffic_stream(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """The per-user yearly traffic mart kept current from the traffic stream."""
     wh = stream_traffic.stream_warehouse(spark, warehouse_dir or run_dir(spark, "mart-stream"))
-    stream_traffic.run_all([stream_traffic.traffic_mart(wh, source_dir, "stg_traffic.parquet")])
+    stream_traffic.run_all([stream_traffic.traffic_mart(wh, feed_files(source_dir, "stg_traffic"))])
     return wh.read(stream_traffic.MART)
 
 
 def payment_stream_dedup(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Stream payments into the typed table, dropping exact resends."""
     wh = stream_payments.stream_warehouse(spark, warehouse_dir or run_dir(spark, "payment-stream"))
-    stream_traffic.run_all([stream_payments.ingest_distinct(wh, source_dir, "stg_payment.parquet")])
+    stream_traffic.run_all([stream_payments.ingest_distinct(wh, feed_files(source_dir, "stg_payment"))])
     return wh.read(stream_payments.ODS)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerhouse.functions.parse import hour_start
+from layerhouse.functions.parse import hour_start, seconds_between
 
 
 def change_versions(
@@ -60,7 +60,7 @@ def sessions(
     # 1. Inside each (key, bucket): gaps to the previous event of the bucket.
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     prev = F.lag(ts).over(in_bucket)
-    gap_break = F.timestamp_diff("MICROSECOND", prev, F.col(ts)) > gap_seconds * 1_000_000
+    gap_break = seconds_between(prev, ts) > gap_seconds
     marked = ev.withColumn("_break_at", F.when(prev.isNotNull() & gap_break, F.col(ts)))
     # 2. One summary row per (key, bucket): first and last event, last inner break.
     summary = marked.groupBy(key, "_bucket").agg(
@@ -72,9 +72,7 @@ def sessions(
     #    and which session start is still open when the bucket ends.
     across = Window.partitionBy(key).orderBy("_bucket")
     prev_last = F.lag("_last").over(across)
-    opens = prev_last.isNull() | (
-        F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > gap_seconds * 1_000_000
-    )
+    opens = prev_last.isNull() | (seconds_between(prev_last, "_first") > gap_seconds)
     summary = summary.withColumn("_opens_at", F.when(opens, F.col("_first")))
     summary = summary.withColumn(
         "_open_at_end", F.coalesce(F.col("_last_break"), F.col("_opens_at"))

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.functions.parse import in_years, label, strip_space
+from layerhouse.functions.parse import in_years, label, seconds_between, strip_space
 from layerhouse.operators.minhash import similar_pairs, word_set
 
-HOURS = 3_600_000_000.0
-
 
 def resolution_stats(tickets: DataFrame, first: int, last: int) -> DataFrame:
     """Closed tickets per close year and service, with their durations in hours."""
     closed = tickets.where(in_years(F.col("end_time"), first, last))
     invalid = F.col("start_time").isNull() | (F.col("end_time") < F.col("start_time"))
-    hours = F.when(~invalid, F.timestamp_diff("MICROSECOND", "start_time", "end_time") / HOURS)
+    hours = F.when(~invalid, (seconds_between("start_time", "end_time") / 3600).cast("double"))
     return closed.groupBy(F.year("end_time").alias("year"), label("service").alias("service")).agg(
         F.count(F.lit(1)).alias("closed"),
         F.count_if(invalid).alias("invalid"),

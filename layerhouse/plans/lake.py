@@ -114,16 +114,16 @@ ODS_SCHEMAS = {
 }
 
 
-def typed_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+def typed_feed(spark: SparkSession, source_dir: str, feed: str, reader=read_feed) -> DataFrame:
     """All rows of one feed, typed, with their event ``year`` (NULL if no time)."""
     f = FEEDS[feed]
-    return f.typer(read_feed(spark, source_dir, f.staging))
+    return f.typer(reader(spark, source_dir, f.staging))
 
 
-def typed_year(spark: SparkSession, source_dir: str, feed: str, year: int) -> DataFrame:
+def typed_year(spark: SparkSession, source_dir: str, feed: str, year: int, reader=read_feed) -> DataFrame:
     """Typed rows of one feed whose event time falls in ``year``."""
     f = FEEDS[feed]
-    typed = typed_feed(spark, source_dir, feed)
+    typed = typed_feed(spark, source_dir, feed, reader)
     return typed.where(in_year(F.col(f.time_column), year))
 
 
@@ -146,10 +146,10 @@ def declare_lake(wh: Warehouse) -> None:
     wh.declare("dm_traffic", schemas.DM_TRAFFIC, "year")
 
 
-def load_ods_year(wh: Warehouse, source_dir: str, feed: str, year: int) -> DataFrame:
+def load_ods_year(wh: Warehouse, source_dir: str, feed: str, year: int, reader=read_feed) -> DataFrame:
     """Replace partition ``year`` of the feed's typed table; returns that partition."""
     f = FEEDS[feed]
-    rows = typed_year(wh.spark, source_dir, feed, year)
+    rows = typed_year(wh.spark, source_dir, feed, year, reader)
     wh.overwrite_partition(rows, f.table, year)
     return wh.read(f.table).where(F.col("year") == year)
 
@@ -179,10 +179,13 @@ def load_dm_traffic_year(wh: Warehouse, year: int) -> DataFrame:
     return wh.read("dm_traffic").where(F.col("year") == year)
 
 
-def lake_load_year(wh: Warehouse, source_dir: str, year: int) -> DataFrame:
-    """One yearly lake run: four typed feeds, then the traffic mart of ``year``."""
+def lake_load_year(wh: Warehouse, source_dir: str, year: int, reader=read_feed) -> DataFrame:
+    """One yearly lake run: four typed feeds, then the traffic mart of ``year``.
+
+    ``reader`` takes (spark, source_dir, feed) and returns the feed's rows.
+    """
     for feed in FEEDS:
-        load_ods_year(wh, source_dir, feed, year)
+        load_ods_year(wh, source_dir, feed, year, reader)
     return load_dm_traffic_year(wh, year)
 
 

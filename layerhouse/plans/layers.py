@@ -72,15 +72,13 @@ class LoadContext:
     spark: SparkSession
     source_dir: str
     warehouse: Warehouse
+    #: The year that the run's stage step loaded last; undated steps follow it.
+    staged_year: int | None = None
 
 
 StepJob = Callable[[LoadContext, "int | None", bool], None]
 
 
-def _latest_stage_year(ctx: LoadContext) -> int | None:
-    return ctx.warehouse.read(vault.STAGE).select(F.max("year")).first()[0]
-
-
 def _ods_payment(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
     rows = lake.typed_year(ctx.spark, ctx.source_dir, "payment", run_year)
     if clear:
@@ -90,7 +88,7 @@ def _ods_payment(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
 
 
 def _stage(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
-    wh = ctx.warehouse
+    wh, ctx.staged_year = ctx.warehouse, run_year
     rows = vault.hash_payments(wh.read("ods_payment").where(F.col("year") == run_year))
     if clear:
         wh.overwrite_partition(rows, vault.STAGE, run_year)
@@ -98,38 +96,43 @@ def _stage(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
         wh.append(rows, vault.STAGE)
 
 
+def _key_years(ctx: LoadContext, table: str, run_year: int | None, clear: bool) -> tuple[int | None, int | None]:
+    """The stage years that a key table loads: the run's own, as it holds
+    earlier ones already; all, if it is cleared or no year was staged."""
+    if clear:
+        ctx.warehouse.clear(table)
+    year = None if clear else run_year or ctx.staged_year
+    return year, year
+
+
 def _hub(hub: vault.Hub) -> StepJob:
     def job(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
-        year = run_year if run_year is not None else _latest_stage_year(ctx)
-        if year is not None:
-            vault.load_hub(ctx.warehouse, hub, year)
+        vault.load_hub(ctx.warehouse, hub, *_key_years(ctx, hub.table, run_year, clear))
 
     return job
 
 
 def _link(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
-    year = run_year if run_year is not None else _latest_stage_year(ctx)
-    if year is not None:
-        vault.load_link(ctx.warehouse, year)
+    vault.load_link(ctx.warehouse, *_key_years(ctx, vault.LINK.table, run_year, clear))
 
 
 def _satellite(sat: vault.Satellite) -> StepJob:
     def job(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
+        if clear:
+            ctx.warehouse.clear(sat.table)
         vault.load_satellite(ctx.warehouse, sat, run_year)
 
     return job
 
 
 def _work_table(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
-    rows = mart.stage_from_vault(ctx.warehouse, run_year)
-    if clear:
-        ctx.warehouse.replace(rows, mart.WORK)
-    else:
-        ctx.warehouse.append(rows, mart.WORK)
+    mart.load_work_year(ctx.warehouse, run_year, clear)
 
 
 def _dimension(name: str) -> StepJob:
     def job(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
+        if clear:
+            ctx.warehouse.clear(mart.DIMENSIONS[name][0])
         mart.load_dimension(ctx.warehouse, name)
 
     return job

@@ -64,17 +64,12 @@ FACT_SCHEMA = StructType(
 
 
 def declare_mart(wh: Warehouse) -> None:
-    wh.declare(WORK, WORK_SCHEMA)
+    wh.declare(WORK, StructType([*WORK_SCHEMA.fields, StructField("run_year", IntegerType(), True)]), "run_year")
     for table, _ in DIMENSIONS.values():
         wh.declare(table, DIM_SCHEMA, "run_year")
     wh.declare(FACT, FACT_SCHEMA, "year")
 
 
-def create_mart_tables(wh: Warehouse) -> None:
-    for table, _ in DIMENSIONS.values():
-        wh.create(table)
-
-
 def stage_from_vault(wh: Warehouse, year: int) -> DataFrame:
     """Distinct payments of ``year`` flattened from satellite, link and hubs."""
     sat = (
@@ -91,6 +86,21 @@ def stage_from_vault(wh: Warehouse, year: int) -> DataFrame:
     return flat.select(*[f.name for f in WORK_SCHEMA.fields])
 
 
+def load_work_year(wh: Warehouse, year: int, clear: bool) -> None:
+    """Put the payments of ``year`` into the work table, in place of all its
+    rows (``clear``) or of those of an earlier run of that year."""
+    rows = stage_from_vault(wh, year).withColumn("run_year", F.lit(year))
+    if clear:
+        wh.replace(rows, WORK)
+    else:
+        wh.overwrite_partition(rows, WORK, year)
+
+
+def work_table(wh: Warehouse) -> DataFrame:
+    """The work table without its run partition."""
+    return wh.read(WORK).drop("run_year")
+
+
 def distinct_payments(typed: DataFrame) -> DataFrame:
     """Distinct payments among typed payments whose four keys are present.
 
@@ -115,12 +125,6 @@ def distinct_payments(typed: DataFrame) -> DataFrame:
     return keyed.where(present).distinct()
 
 
-def load_work_table(wh: Warehouse, year: int) -> DataFrame:
-    """Replace the work table with the distinct payments of ``year``."""
-    wh.replace(stage_from_vault(wh, year), WORK)
-    return wh.read(WORK)
-
-
 def load_dimension(wh: Warehouse, dimension: str) -> None:
     """Append values of one dimension in the work table that it does not hold.
 
@@ -146,11 +150,6 @@ def load_dimension(wh: Warehouse, dimension: str) -> None:
     wh.append(new, table)
 
 
-def load_dimensions(wh: Warehouse) -> None:
-    for dimension in DIMENSIONS:
-        load_dimension(wh, dimension)
-
-
 def load_fact(wh: Warehouse, year: int) -> DataFrame:
     """Replace year ``year`` of the fact from the work table and the dimensions."""
     work = wh.read(WORK).where(in_year(F.col("pay_date"), year))

@@ -197,17 +197,18 @@ def monthly_series(attributed: DataFrame) -> DataFrame:
 
 
 def forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
-    """(service, month, forecast, trend, seasonal) for ``horizon`` months after
-    each service's last observed month.
+    """(service, month, forecast, trend, seasonal) for the ``horizon`` months
+    after the last month that any service has.
 
     trend = a + b * t by least squares over the month index t; seasonal = the
-    mean residual of the calendar month. Months without payments between a
-    service's first and last month count as 0.
+    mean residual of the calendar month. Months without payments after a
+    service's first month count as 0, and so do negative forecasts.
     """
     base = series.select(
         "service", (F.year("month") * 12 + F.month("month") - 1).alias("t"), "total"
     )
-    span = base.groupBy("service").agg(F.min("t").alias("t_first"), F.max("t").alias("t_last"))
+    last = base.select(F.max("t")).scalar()
+    span = base.groupBy("service").agg(F.min("t").alias("t_first")).withColumn("t_last", last)
     grid = span.select("service", "t_last", F.explode(F.sequence("t_first", "t_last")).alias("t"))
     dense = grid.join(base, ["service", "t"], "left").withColumn(
         "total", F.coalesce(F.col("total"), F.lit(0.0))
@@ -237,6 +238,6 @@ def forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
         (F.col("a") + F.col("b") * F.col("t")).alias("trend"),
         F.coalesce(F.col("seasonal"), F.lit(0.0)).alias("seasonal"),
     )
-    return out.withColumn("forecast", F.col("trend") + F.col("seasonal")).select(
+    return out.withColumn("forecast", F.greatest(F.col("trend") + F.col("seasonal"), F.lit(0.0))).select(
         "service", "month", "forecast", "trend", "seasonal"
     )

@@ -80,7 +80,10 @@ SAT_PAYMENT = Satellite(
     "dds_sat_link_payment", "pay_pk", "pay_hashdiff", ("pay_doc_num", "pay_date", "sum")
 )
 SATELLITES = (SAT_USER, SAT_PAYMENT)
-VAULT_TABLES = tuple(h.table for h in HUBS) + (LINK.table,) + tuple(s.table for s in SATELLITES)
+KEY_TABLES = tuple(h.table for h in HUBS) + (LINK.table,)
+VAULT_TABLES = KEY_TABLES + tuple(s.table for s in SATELLITES)
+#: The satellite years that backfills have finished.
+FINISHED = "dds_finished_runs"
 
 _S = StringType()
 _TS = schemas.TS
@@ -144,6 +147,7 @@ def declare_vault(wh: Warehouse) -> None:
     for h in HUBS:
         wh.declare(h.table, _hub_schema(h), "run_year")
     wh.declare(LINK.table, LINK_SCHEMA, "run_year")
+    wh.declare(FINISHED, StructType([StructField("table_name", _S, True), _RUN]))
     for s in SATELLITES:
         wh.declare(s.table, _sat_schema(s), "run_year")
         wh.declare(f"{s.table}_batch", _sat_schema(s), "run_year")
@@ -155,12 +159,6 @@ def vault_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return wh
 
 
-def create_vault_tables(wh: Warehouse) -> None:
-    """Create the append-only vault tables that do not exist yet."""
-    for t in VAULT_TABLES + tuple(f"{s.table}_batch" for s in SATELLITES):
-        wh.create(t)
-
-
 def public_columns(wh: Warehouse, table: str) -> list[str]:
     """A vault table's columns without its run partition."""
     return [f.name for f in wh.schema(table).fields if f.name != "run_year"]
@@ -248,31 +246,24 @@ def _new_keys(wh: Warehouse, stage: DataFrame, table: str, pk: str, cols: list[s
     return cand.join(existing, on=pk, how="left_anti")
 
 
-def load_hub(wh: Warehouse, hub: Hub, run_year: int) -> None:
-    """Append the business keys first seen by run ``run_year``."""
-    new = _new_keys(wh, _stage_upto(wh, run_year), hub.table, hub.pk, [hub.pk, hub.key])
-    wh.append(new.withColumn("run_year", F.lit(run_year)), hub.table)
-
+def _load_keys(wh: Warehouse, table: str, pk: str, cols: list[str], first: int | None, last: int | None) -> None:
+    """Append the keys of stage years ``first..last`` (None: all) that a table
+    does not hold, each under the run of its first load year."""
+    stage = wh.read(STAGE)
+    if first is not None:
+        stage = stage.where(F.col("year").between(first, last))
+    new = _new_keys(wh, stage, table, pk, cols)
+    wh.append(new.withColumn("run_year", F.year("load_date")), table)
 
-def load_link(wh: Warehouse, run_year: int) -> None:
-    """Append the key combinations first seen by run ``run_year``."""
-    new = _new_keys(wh, _stage_upto(wh, run_year), LINK.table, LINK.pk, [LINK.pk, *LINK.hub_pks])
-    wh.append(new.withColumn("run_year", F.lit(run_year)), LINK.table)
 
+def load_hub(wh: Warehouse, hub: Hub, first: int | None, last: int | None) -> None:
+    """Append the business keys that stage years ``first..last`` bring."""
+    _load_keys(wh, hub.table, hub.pk, [hub.pk, hub.key], first, last)
 
-def load_keys_backfill(wh: Warehouse, first: int, last: int) -> None:
-    """Hubs and link for runs ``first..last`` in one pass each.
 
-    Equal to the yearly runs in order: each new key is filed under the run of
-    its first load year, and keys already held are left out.
-    """
-    stage = wh.read(STAGE).where(F.col("year").between(first, last))
-    targets = [(h.table, h.pk, [h.pk, h.key]) for h in HUBS] + [
-        (LINK.table, LINK.pk, [LINK.pk, *LINK.hub_pks])
-    ]
-    for table, pk, cols in targets:
-        new = _new_keys(wh, stage, table, pk, cols)
-        wh.append(new.withColumn("run_year", F.year("load_date")), table)
+def load_link(wh: Warehouse, first: int | None, last: int | None) -> None:
+    """Append the key combinations that stage years ``first..last`` bring."""
+    _load_keys(wh, LINK.table, LINK.pk, [LINK.pk, *LINK.hub_pks], first, last)
 
 
 # ------------------------------------------------------------- satellites
@@ -327,8 +318,8 @@ def run_year(wh: Warehouse, source_dir: str, year: int) -> None:
     """One yearly vault run; earlier years must have run already."""
     load_stage_year(wh, source_dir, year)
     for h in HUBS:
-        load_hub(wh, h, year)
-    load_link(wh, year)
+        load_hub(wh, h, year, year)
+    load_link(wh, year, year)
     for s in SATELLITES:
         load_satellite(wh, s, year)
 
@@ -340,20 +331,30 @@ def backfill(
     first: int = FIRST_VAULT_YEAR,
     histories: tuple[str, ...] = ("cumulative",),
     satellites: tuple[Satellite, ...] = SATELLITES,
+    keys: tuple[str, ...] = KEY_TABLES,
 ) -> None:
-    """Every yearly run ``first..last`` in order.
+    """Every yearly run ``first..last`` in order, for the given tables.
 
     The typed payments, the stage, the hubs and the link are loaded for all
     years in one pass each; satellites depend on the order of the runs, so
-    they are loaded year by year, ascending. Each step writes its own
-    partitions, so a failed backfill resumes by running it again.
+    they are loaded year by year, ascending. Finished satellite years are
+    recorded: after a failure the next call continues with the first other one.
     """
+    done = {(r["table_name"], r["run_year"]) for r in wh.read(FINISHED).collect()}
+    tables = {(s, h): s.table if h == "cumulative" else f"{s.table}_batch" for s in satellites for h in histories}
+    left = [(y, s, h) for y in range(first, last + 1) for (s, h), t in tables.items() if (t, y) not in done]
+    if satellites and not left:
+        return
+    first = min((y for y, _, _ in left), default=first)
     load_stage_years(wh, source_dir, first, last)
-    load_keys_backfill(wh, first, last)
-    for y in range(first, last + 1):
-        for s in satellites:
-            for h in histories:
-                load_satellite(wh, s, y, h)
+    for h in HUBS:
+        if h.table in keys:
+            load_hub(wh, h, first, last)
+    if LINK.table in keys:
+        load_link(wh, first, last)
+    for y, s, h in left:
+        load_satellite(wh, s, y, h)
+        wh.append(wh.spark.createDataFrame([(tables[s, h], y)], wh.schema(FINISHED)), FINISHED)
 
 
 def rows_added(wh: Warehouse, first: int, last: int, tables=VAULT_TABLES) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements of what the vault jobs return (run year 2021, last year 2023).
 
-The satellite rule depends on the order of the yearly runs, so its statement
-unrolls the runs 2018..2023 as a chain of CTEs, one delta per run.
+Satellites depend on the order of the yearly runs; the tests follow them in
+plain Python over the rows of ``stage_sql``.
 """
 
 from __future__ import annotations
@@ -51,77 +51,6 @@ FROM (
 )"""
 
 
-def satellite_ctes(key: str, hashdiff: str, payload: list[str], last: int, history: str, p: str = "") -> list[str]:
-    """CTEs ``{p}s<year>``: the satellite after each run 2018..``last``.
-
-    ``p`` prefixes every CTE name so that two chains fit in one statement;
-    they read a CTE named ``stage``.
-    """
-    cols = ", ".join([key, hashdiff, *payload, "effective_date", "load_date", "record_source"])
-    ctes = [f"{p}s{FIRST - 1} AS (SELECT {cols} FROM stage WHERE false)"]
-    for y in range(FIRST, last + 1):
-        prev = f"{p}s{y - 1}"
-        if history == "cumulative":
-            ctes.append(
-                f"{p}src{y} AS (SELECT DISTINCT {cols} FROM stage "
-                f"WHERE load_date <= TIMESTAMP '{y}-01-01 00:00:00' AND {key} IS NOT NULL)"
-            )
-            ctes.append(
-                f"{p}upd{y} AS (SELECT * FROM {prev} s WHERE s.{key} IN (SELECT {key} FROM {p}src{y}) "
-                f"AND s.load_date <= (SELECT max(load_date) FROM {p}src{y}))"
-            )
-            latest_from = f"{p}upd{y}"
-        else:
-            ctes.append(
-                f"{p}src{y} AS (SELECT DISTINCT {cols} FROM stage "
-                f"WHERE year(load_date) = {y} AND {key} IS NOT NULL)"
-            )
-            latest_from = prev
-        ctes.append(
-            f"{p}lat{y} AS (SELECT {key}, {hashdiff} FROM (SELECT *, rank() OVER "
-            f"(PARTITION BY {key} ORDER BY load_date DESC) AS r FROM {latest_from}) x WHERE r = 1)"
-        )
-        ctes.append(
-            f"{p}s{y} AS (SELECT * FROM {prev} UNION ALL SELECT src.* FROM {p}src{y} src "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {p}lat{y} l WHERE l.{key} = src.{key} "
-            f"AND l.{hashdiff} = src.{hashdiff}))"
-        )
-    return ctes
-
-
-def satellite_sql(key: str, hashdiff: str, payload: list[str], last: int, history: str) -> str:
-    """Satellite rows after runs 2018..``last``, unrolled run by run."""
-    ctes = [f"stage AS {stage_sql(FIRST, last)}"] + satellite_ctes(key, hashdiff, payload, last, history)
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM s{last}"
-
-
-def rows_added_sql(last: int) -> str:
-    """(table_name, run_year, rows_added) of the yearly runs 2018..``last``."""
-    ctes = [f"stage AS {stage_sql(FIRST, last)}"]
-    ctes += satellite_ctes("user_pk", "user_hashdiff", ["phone"], last, "cumulative", "u_")
-    ctes += satellite_ctes("pay_pk", "pay_hashdiff", ["pay_doc_num", "pay_date", '"sum"'], last, "cumulative", "p_")
-    keys = [
-        ("dds_hub_user", "user_pk"),
-        ("dds_hub_billing", "billing_period_pk"),
-        ("dds_hub_paydoctype", "pay_doc_type_pk"),
-        ("dds_hub_account", "account_pk"),
-        ("dds_link_payment", "pay_pk"),
-    ]
-    parts = []
-    for y in range(FIRST, last + 1):
-        for table, pk in keys:
-            parts.append(
-                f"SELECT '{table}' AS table_name, {y} AS run_year, (SELECT count(*) FROM "
-                f"(SELECT {pk} FROM stage WHERE {pk} IS NOT NULL GROUP BY {pk} "
-                f"HAVING min(year) = {y}) k) AS rows_added"
-            )
-        for table, p in (("dds_sat_user_info", "u_"), ("dds_sat_link_payment", "p_")):
-            parts.append(
-                f"SELECT '{table}', {y}, (SELECT count(*) FROM {p}s{y}) - (SELECT count(*) FROM {p}s{y - 1})"
-            )
-    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL ".join(parts)
-
-
 def hub_sql(pk: str, key: str, last: int) -> str:
     return f"""
 SELECT {pk}, {key}, min(load_date) AS load_date, min(record_source) AS record_source
@@ -149,42 +78,10 @@ FROM {stage_sql(FIRST, LAST)} st WHERE pay_pk IS NOT NULL
 GROUP BY pay_pk, user_pk, account_pk, billing_period_pk, pay_doc_type_pk
 """
 
-SAT_USER_INFO_SQL = satellite_sql("user_pk", "user_hashdiff", ["phone"], LAST, "cumulative")
-SAT_LINK_PAYMENT_SQL = satellite_sql(
-    "pay_pk", "pay_hashdiff", ["pay_doc_num", "pay_date", '"sum"'], LAST, "cumulative"
-)
-SAT_USER_INFO_BATCH_SQL = satellite_sql("user_pk", "user_hashdiff", ["phone"], LAST, "batch")
-SAT_LINK_PAYMENT_BATCH_SQL = satellite_sql(
-    "pay_pk", "pay_hashdiff", ["pay_doc_num", "pay_date", '"sum"'], LAST, "batch"
-)
-
 REFRESH_ODS_PAYMENT_YEAR_SQL = f"""
 SELECT *, {YEAR} AS year FROM {TYPED_PAYMENT} t WHERE year(pay_date) = {YEAR}
 """
 
-SAT_LATEST_VERSIONS_SQL = (
-    SAT_USER_INFO_SQL.replace(
-        f"\nSELECT * FROM s{LAST}",
-        f""",
-sat AS (SELECT DISTINCT user_pk, user_hashdiff, phone, effective_date, load_date FROM s{LAST})
-SELECT * FROM sat WHERE load_date = (SELECT max(load_date) FROM sat s2 WHERE s2.user_pk = sat.user_pk)""",
-    )
-)
-
-PIT_USER_YEAR_SQL = (
-    SAT_USER_INFO_SQL.replace(
-        f"\nSELECT * FROM s{LAST}",
-        f""",
-hub AS ({HUB_USER_SQL}),
-grid AS (SELECT h.user_pk, y AS snapshot_year FROM hub h, range({FIRST}, {LAST + 1}) r(y)
-         WHERE h.load_date <= make_timestamp(y, 1, 1, 0, 0, 0))
-SELECT g.user_pk, CAST(g.snapshot_year AS INTEGER) AS snapshot_year,
-  (SELECT max(s.load_date) FROM s{LAST} s WHERE s.user_pk = g.user_pk
-     AND s.load_date <= make_timestamp(g.snapshot_year, 1, 1, 0, 0, 0)) AS sat_load_date
-FROM grid g""",
-    )
-)
-
 VAULT_HASH_COLLISIONS_SQL = f"""
 WITH st AS {stage_sql(FIRST, LAST)},
 k AS (
@@ -198,24 +95,3 @@ k AS (
 )
 SELECT entity, pk, count(DISTINCT bk) AS keys FROM k GROUP BY entity, pk HAVING count(DISTINCT bk) > 1
 """
-
-VAULT_RECONCILIATION_SQL = (
-    SAT_LINK_PAYMENT_SQL.replace(
-        f"\nSELECT * FROM s{LAST}",
-        f""",
-dp AS (SELECT DISTINCT year, pay_pk, pay_hashdiff, effective_date, "sum" FROM stage WHERE pay_pk IS NOT NULL),
-y AS (SELECT CAST(range AS INTEGER) AS year FROM range({FIRST}, {LAST + 1}))
-SELECT y.year,
-  (SELECT count(*) FROM stage s WHERE s.year = y.year) AS ods_rows,
-  (SELECT count(*) FROM stage s WHERE s.year = y.year AND s.pay_pk IS NOT NULL) AS keyed_rows,
-  (SELECT count(*) FROM dp WHERE dp.year = y.year) AS distinct_payments,
-  (SELECT count(*) FROM s{LAST} s WHERE s.load_date = make_timestamp(y.year, 1, 1, 0, 0, 0)) AS sat_rows_loaded,
-  (SELECT sum("sum") FROM dp WHERE dp.year = y.year) AS distinct_total
-FROM y""",
-    )
-)
-
-VAULT_BACKFILL_SQL = rows_added_sql(LAST)
-VAULT_LOAD_YEAR_SQL = (
-    f"SELECT table_name, rows_added FROM ({rows_added_sql(LAST)}) r WHERE run_year = {LAST}"
-)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from layerhouse.session import stored
+
 
 class Warehouse:
     """Tables under one root folder (a shared file system or object store)."""
@@ -31,7 +33,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._schemas: dict[str, StructType] = {}
         self._partition: dict[str, str | None] = {}
-        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -74,17 +75,16 @@ class Warehouse:
         """Replace the given partitions in one pass; returns those that got rows.
 
         ``df`` must hold only rows of the given partitions. Partitions that get
-        no rows are emptied, as a static overwrite would. Which partitions get
-        rows is found first from the partition column alone, so column pruning
-        keeps that pass to the columns the partition value depends on.
+        no rows are emptied, as a static overwrite would. The rows are computed
+        once and stored; they are then dealt by partition, so that each gets
+        few files, and a large one is split.
         """
         part = self._partition[name]
         values = sorted({int(v) for v in values})
-        present = {
-            r[0] for r in df.where(F.col(part).isin(*values)).select(part).distinct().collect()
-        }
+        rows = stored(df.select(*[f.name for f in self._schemas[name].fields]), f"new-{name}")
+        present = {r[0] for r in rows.where(F.col(part).isin(*values)).select(part).distinct().collect()}
         (
-            df.select(*[f.name for f in self._schemas[name].fields])
+            rows.hint("rebalance", part)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
@@ -112,15 +112,6 @@ class Warehouse:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
 
-    def create(self, name: str) -> None:
-        """Create an empty table if it does not exist yet."""
-        if name in self._created:
-            return
-        self._created.add(name)
-        cols = [f.name for f in self._schemas[name].fields]
-        empty = self.spark.createDataFrame([], self._schemas[name]).select(*cols)
-        writer = empty.write.mode("ignore")
-        part = self._partition[name]
-        if part is not None:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
+    def clear(self, name: str) -> None:
+        """Remove all rows of a table."""
+        self.replace(self.spark.createDataFrame([], self._schemas[name]), name)

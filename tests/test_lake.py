@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from layerhouse import jobs
+from layerhouse.schemas import STAGING
 from layerhouse.plans import lake, lake_sql
 from tests.compare import assert_matches_sql, plan_text
 
@@ -63,3 +64,13 @@ def test_mart_reads_partition_only(spark, sf_dir, scratch_dir):
     lake.load_ods_year(wh, sf_dir, "traffic", 2021)
     plan = plan_text(wh.read("ods_traffic").where(F.col("year") == 2021))
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_text_feeds_give_the_same_tables_as_typed_ones(spark, sf_dir, scratch_dir):
+    for feed, schema in STAGING.items():
+        rows = spark.read.parquet(f"{sf_dir}/{feed}.parquet")
+        fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\\N")) for c in schema.names]
+        rows.select(F.concat_ws("\x01", *fields).alias("line")).write.parquet(f"{scratch_dir}/in/{feed.replace('stg', 'txt')}.parquet")
+    text = jobs.lake_load_year_text_feeds(spark, f"{scratch_dir}/in", warehouse_dir=f"{scratch_dir}/text")
+    typed = jobs.lake_load_year(spark, sf_dir, warehouse_dir=f"{scratch_dir}/typed")
+    assert not typed.isEmpty() and text.exceptAll(typed).isEmpty() and typed.exceptAll(text).isEmpty()

@@ -33,7 +33,7 @@ def test_dimensions_and_fact(warehouse, duck):
 
 
 def test_work_table_holds_last_run(warehouse, duck):
-    assert_matches_sql(warehouse.read(mart.WORK), duck, f"SELECT * FROM {_payments(2023, 2023)} p")
+    assert_matches_sql(mart.work_table(warehouse), duck, f"SELECT * FROM {_payments(2023, 2023)} p")
 
 
 def test_fact_total_equals_distinct_payments(warehouse, spark, sf_dir):
@@ -79,3 +79,22 @@ def test_work_table_appended_when_not_cleared(spark, odd_dir, duck_odd, scratch_
     assert_matches_sql(df, duck_odd, f"SELECT * FROM {_payments(2020, 2020)} p")
     dims = jobs.mart_dimensions(spark, odd_dir, warehouse_dir=f"{scratch_dir}/dims")
     assert_matches_sql(dims, duck_odd, mart_sql.MART_DIMENSIONS_SQL)
+
+
+def test_a_year_run_twice_changes_nothing(spark, odd_dir, scratch_dir):
+    wh = layers.warehouse_for_layers(spark, scratch_dir)
+    ctx = layers.LoadContext(spark, odd_dir, wh)
+    plan = layers.plan_rows(layers.read_plan(spark, odd_dir))
+
+    def run():
+        layers.warehouse_load(ctx, plan, 2018)
+        return [sorted(map(str, wh.read(t).collect())) for t in (mart.WORK, mart.FACT)]
+
+    first = run()
+    assert first[0] and run() == first
+
+
+def test_load_layer_reports_empty_tables(spark, sf_dir, scratch_dir):
+    got = jobs.load_layer(spark, sf_dir, year=1990, layer="ods", warehouse_dir=scratch_dir).collect()
+    assert [(r.tbl_name, r.table_rows) for r in got] == [("ods_payment", 0), ("ods_payment_hashed", 0)]
+    assert jobs.load_layer(spark, sf_dir, layer="none", warehouse_dir=scratch_dir).isEmpty()

@@ -26,6 +26,13 @@ def test_final_result(spark, sf_dir, duck, scratch_dir, job, sql):
     assert_matches_sql(job(spark, sf_dir, warehouse_dir=scratch_dir), duck, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_tables_of_several_part_files_are_read_whole(spark, sf_dir, duck, scratch_dir, job, sql):
+    for feed in ("stg_traffic", "stg_payment"):
+        spark.read.parquet(f"{sf_dir}/{feed}.parquet").repartition(3).write.parquet(f"{scratch_dir}/in/{feed}.parquet")
+    assert_matches_sql(job(spark, f"{scratch_dir}/in", warehouse_dir=f"{scratch_dir}/out"), duck, sql)
+
+
 def _land(spark, df, folder, name):
     df.coalesce(1).write.parquet(os.path.join(folder, "_tmp_" + name))
     part = [f for f in os.listdir(os.path.join(folder, "_tmp_" + name)) if f.endswith(".parquet")][0]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from layerhouse import jobs
 from layerhouse.plans import vault, vault_checks, vault_sql
 from tests.compare import assert_matches_sql, same_rows
+from tests.satellite_model import satellite
 
 
 @pytest.fixture(scope="module")
@@ -32,30 +33,81 @@ def test_stage_year(spark, sf_dir, duck, scratch_dir):
         ("dds_hub_paydoctype", vault_sql.HUB_PAYDOCTYPE_SQL),
         ("dds_hub_account", vault_sql.HUB_ACCOUNT_SQL),
         ("dds_link_payment", vault_sql.LINK_PAYMENT_SQL),
-        ("dds_sat_user_info", vault_sql.SAT_USER_INFO_SQL),
-        ("dds_sat_link_payment", vault_sql.SAT_LINK_PAYMENT_SQL),
-        ("dds_sat_user_info_batch", vault_sql.SAT_USER_INFO_BATCH_SQL),
-        ("dds_sat_link_payment_batch", vault_sql.SAT_LINK_PAYMENT_BATCH_SQL),
     ],
 )
 def test_tables_match_sql(loaded, duck, table, sql):
     assert_matches_sql(vault.vault_table(loaded, table), duck, sql)
 
 
-def test_checks_match_sql(loaded, duck, spark, sf_dir):
+@pytest.fixture(scope="module")
+def stage(duck):
+    found = duck.execute(f"SELECT * FROM {vault_sql.stage_sql(2018, 2023)} s")
+    names = [d[0] for d in found.description]
+    return [dict(zip(names, row)) for row in found.fetchall()]
+
+
+USER = ("user_pk", "user_hashdiff", ("phone",))
+PAYMENT = ("pay_pk", "pay_hashdiff", ("pay_doc_num", "pay_date", "sum"))
+
+
+def assert_rows(df, want):
+    ok, msg = same_rows([tuple(r) for r in df.collect()], want)
+    assert ok, msg
+
+
+@pytest.mark.parametrize("table,of", [("dds_sat_user_info", USER), ("dds_sat_link_payment", PAYMENT)])
+@pytest.mark.parametrize("cumulative", [True, False])
+def test_satellites_follow_the_model(loaded, stage, table, of, cumulative):
+    added = satellite(stage, *of, cumulative)
+    assert_rows(vault.vault_table(loaded, table if cumulative else f"{table}_batch"), [r for rows in added.values() for r in rows])
+
+
+def test_satellite_views_follow_the_model(loaded, stage):
+    rows = {r for rows in satellite(stage, *USER).values() for r in rows}
+    last = {}
+    for r in rows:
+        last[r[0]] = max(last.get(r[0], r[4]), r[4])
     sat_user = vault.vault_table(loaded, "dds_sat_user_info")
-    assert_matches_sql(vault_checks.latest_versions(sat_user), duck, vault_sql.SAT_LATEST_VERSIONS_SQL)
-    pit = vault_checks.point_in_time(vault.vault_table(loaded, "dds_hub_user"), sat_user, 2018, 2023)
-    assert_matches_sql(pit, duck, vault_sql.PIT_USER_YEAR_SQL)
-    rec = vault_checks.reconciliation(
-        vault.stage_years(loaded, 2018, 2023),
-        vault.vault_table(loaded, "dds_sat_link_payment"),
-        2018,
-        2023,
-    )
-    assert_matches_sql(rec, duck, vault_sql.VAULT_RECONCILIATION_SQL)
+    assert_rows(vault_checks.latest_versions(sat_user), [r[:5] for r in {r[:5] for r in rows if r[4] == last[r[0]]}])
+    loads = {}
+    for r in rows:
+        loads.setdefault(r[0], set()).add(r[4].year)
+    want = [
+        (key, year, dt.datetime(max(y for y in years if y <= year), 1, 1))
+        for key, years in loads.items() for year in range(min(years), 2024)
+    ]
+    assert_rows(vault_checks.point_in_time(vault.vault_table(loaded, "dds_hub_user"), sat_user, 2018, 2023), want)
+
+
+def test_orphans_and_collisions_are_reported(spark, loaded, duck, sf_dir, tmp_path_factory):
     assert vault_checks.orphans(loaded).count() == 0
     assert_matches_sql(jobs.vault_hash_collisions(spark, sf_dir), duck, vault_sql.VAULT_HASH_COLLISIONS_SQL)
+    wh = vault.vault_warehouse(spark, str(tmp_path_factory.mktemp("orphans")))
+    vault.backfill(wh, sf_dir, 2018, satellites=())
+    wh.clear("dds_hub_account")
+    assert vault_checks.orphans(wh).count() > 0
+    one = wh.read(vault.STAGE).where("user_key is not null").limit(1)
+    both = one.union(one.withColumn("user_key", F.lit("another")))
+    assert vault_checks.hash_collisions(both).where("entity = 'user'").count() == 1
+
+
+def test_a_failed_backfill_continues_with_the_failed_year(spark, sf_dir, loaded, tmp_path_factory, monkeypatch):
+    wh = vault.vault_warehouse(spark, str(tmp_path_factory.mktemp("resume")))
+    load, ran = vault.load_satellite, []
+
+    def failing(warehouse, sat, year, *rest):
+        ran.append(year)
+        if year == 2020 and ran.count(2020) == 1:
+            raise RuntimeError("made up for the test")
+        load(warehouse, sat, year, *rest)
+
+    monkeypatch.setattr(vault, "load_satellite", failing)
+    with pytest.raises(RuntimeError):
+        vault.backfill(wh, sf_dir, 2023, satellites=(vault.SAT_USER,))
+    vault.backfill(wh, sf_dir, 2023, satellites=(vault.SAT_USER,))
+    assert ran == [2018, 2019, 2020, 2020, 2021, 2022, 2023]
+    for table in (*vault.KEY_TABLES, "dds_sat_user_info"):
+        assert_rows(vault.vault_table(wh, table), [tuple(r) for r in vault.vault_table(loaded, table).collect()])
 
 
 def test_hub_keys_unique_and_link_keys_in_hubs(loaded):
@@ -130,7 +182,10 @@ def test_vault_load_year_reports_its_run(spark, sf_dir, loaded, scratch_dir):
     assert ok, msg
 
 
-def test_rows_added_match_sql(loaded, duck):
-    assert_matches_sql(vault.rows_added(loaded, 2018, 2023), duck, vault_sql.VAULT_BACKFILL_SQL)
-    last = vault.rows_added(loaded, 2023, 2023).select("table_name", "rows_added")
-    assert_matches_sql(last, duck, vault_sql.VAULT_LOAD_YEAR_SQL)
+def test_rows_added_follow_the_model(loaded, stage):
+    got = {(r["table_name"], r["run_year"]): r["rows_added"] for r in vault.rows_added(loaded, 2018, 2023).collect()}
+    for table, of in (("dds_sat_user_info", USER), ("dds_sat_link_payment", PAYMENT)):
+        for year, rows in satellite(stage, *of).items():
+            assert got[table, year] == len(rows)
+    for table in vault.KEY_TABLES:
+        assert sum(n for (t, _), n in got.items() if t == table) == vault.vault_table(loaded, table).count()
