@@ -8,6 +8,10 @@ Jaccard index, and a shingle stops once its next arrival comes too late for
 any slot. Runs of slots form bands. Texts that share a band are candidates,
 and every link is verified by the exact Jaccard index of the shingle sets.
 
+A line repeated many times outweighs the rest of a text, but hardly changes its
+set. A text that repeats shingles so has a second signature, in which each of
+them weighs one: its slots agree with the probability that is verified.
+
 Work never grows with the square of a group:
 
 1. Equal texts are one node.
@@ -65,10 +69,17 @@ def signature(hashes: np.ndarray, weights: np.ndarray, slots: int) -> np.ndarray
 
 
 def _signed(bands: int, rows: int):
-    """Adds 32 bits of each slot's winner, and a hash of each band."""
+    """Adds 32 bits of each slot's winner among equal weights, and the
+    different hashes of the bands of both signatures."""
+    place = np.arange(bands, dtype=np.uint64)
+
+    def banded(won: np.ndarray) -> np.ndarray:
+        key = place
+        for row in won.reshape(bands, rows).T:
+            key = mixed(key + row)
+        return key.view(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.arange(bands, dtype=np.uint64)
         for batch in batches:
             marks, buckets = [], []
             for text in batch["text"].to_pylist():
@@ -77,12 +88,12 @@ def _signed(bands: int, rows: int):
                     marks.append(None)
                     buckets.append([])
                     continue
-                won = signature(hashes, counts, bands * rows)
-                key = place
-                for row in won.reshape(bands, rows).T:
-                    key = mixed(key + row)
+                won = signature(hashes, np.ones_like(counts), bands * rows)
+                keys = banded(won)
+                if counts.max() > 1:
+                    keys = np.union1d(keys, banded(signature(hashes, counts, bands * rows)))
                 marks.append(won.astype(np.uint32).tobytes())
-                buckets.append(key.view(np.int64))
+                buckets.append(keys)
             yield pa.RecordBatch.from_arrays(
                 [batch["content"], batch["doc_id"], pa.array(marks, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
                 ["content", "doc_id", "marks", "buckets"],
