@@ -10,7 +10,9 @@ consist of pieces that the identifiers or the text before them already have.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -22,7 +24,7 @@ from layerhouse.llm.texts import slices
 #: Identifier pieces in the dictionary.
 PIECES = 8192
 #: Characters of text before a string that count as its surroundings, and how
-#: far after a sensitive word a string may begin.
+#: far after a sensitive word, or after a new string near one, a string may begin.
 BEFORE, NEAR = 240, 60
 #: Marginal compressed bytes a character from which on a string is new.
 NOVEL = 0.7
@@ -74,15 +76,33 @@ def known_spans(text: str, low: str) -> list[tuple[int, int, int]]:
 
 
 def new_spans(text: str, spans: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Strings near sensitive words that are new and overlap none of ``spans``."""
-    found = {}
+    """Strings near sensitive words that are new and overlap none of ``spans``.
+
+    What is near a new string counts as near the word, so a key of many lines is
+    followed to its end. New strings do not explain others: each copy is found.
+    """
+    found, new = {}, set()
+    before, upto = "", 0
     for word in SENSITIVE.finditer(text):
-        at = word.end()
-        while (string := CANDIDATE.search(text, at)) and string.start() <= word.end() + NEAR:
+        at, reach = word.end(), word.end() + NEAR
+        while (string := CANDIDATE.search(text, at)) and string.start() <= reach:
             start, at = string.span()
-            if start not in found and not any(a < at and start < b for a, _, b in spans):
-                found[start] = novelty(text[max(0, start - BEFORE) : start], string[0]) >= NOVEL, at
-    return [(start, 3, end) for start, (new, end) in found.items() if new]
+            if start in found:
+                continue
+            found[start] = string[0]
+            around = (before + text[max(upto, start - BEFORE) : start])[-BEFORE:]
+            if string[0] in new or novelty(around, string[0]) >= NOVEL:
+                new.add(string[0])
+                before, upto, reach = around, at, at + NEAR
+    known = sorted((a, b) for a, _, b in spans)
+    starts, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
+
+    def free(start: int, end: int) -> bool:
+        earlier = bisect_left(starts, end)
+        return not earlier or ends[earlier - 1] <= start
+
+    placed = ((start, start + len(string)) for start, string in found.items() if string in new)
+    return [(start, 3, end) for start, end in placed if free(start, end)]
 
 
 def _scanned(pieces: list[str]):
