@@ -15,20 +15,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.llm.texts import slices
 from layerhouse.session import stored
 
-#: Triples of bytes fall into so many bins. Languages told apart at most.
+#: Triples of bytes fall into so many bins.
 BINS = 4096
-LANGUAGES = 64
+#: Languages whose counts a task adds up before it passes them on.
+HELD = 64
 #: Neighbouring triples overlap, so their evidence counts for less, and any
 #: text may hold quotes and menus in other languages.
 TEXT_WEIGHT = 0.2
 #: Pages that a smoothed average is worth.
 SMOOTHING = 5.0
+#: Columns with the pages of each language that share a value with a page.
+EVIDENCE = ("of_host", "of_domain", "of_declared", "of_suffix")
 
 HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|nav|head)\b.*?</\1\s*>")
 TAG = re.compile(r"(?s)<[^>]*>")
@@ -60,24 +66,23 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             totals[lang] = totals.get(lang, 0) + triples(text)
-        if len(totals) > LANGUAGES:
+        if len(totals) > HELD:
             yield flushed()
     yield flushed()
 
 
 def language_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The languages of ``docs`` (text, lang) with most text, at most
-    ``LANGUAGES``, and the log likelihood of each triple in each of them."""
+    """All languages of ``docs`` (text, lang), and the log likelihood of each
+    triple in each of them."""
     counts = stored(
         docs.where("lang is not null and text is not null").select("lang", "text")
         .mapInArrow(_counted, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")),
         "triples",
     )
-    top = counts.groupBy("lang").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "lang").limit(LANGUAGES).select("lang").collect()
-    langs = sorted(row.lang for row in top)
+    langs = sorted(row.lang for row in counts.select("lang").distinct().collect())
     table = np.full((len(langs), BINS), 0.5)
-    for row in counts.where(F.col("lang").isin(langs)).collect():
-        table[langs.index(row.lang), row.bin] += row.n
+    seen = counts.where("n > 0").toArrow()
+    table[pc.index_in(seen["lang"], pa.array(langs, pa.string())).to_numpy(), seen["bin"].to_numpy()] += seen["n"].to_numpy()
     return langs, np.log(table / table.sum(axis=1, keepdims=True))
 
 
@@ -96,6 +101,36 @@ def _likely(model: np.ndarray):
     return run
 
 
+def _judged(langs: list[str], usual: np.ndarray):
+    """Puts the evidence of each page together; ``usual`` is the share of each
+    language in all pages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(langs, pa.string())
+        for batch in slices(batches):
+            text, host, domain, declared, suffix = (
+                batch[c].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(langs)) for c in ("text", *EVIDENCE)
+            )
+
+            def share(pages: np.ndarray, prior: np.ndarray) -> np.ndarray:
+                """Without the page itself, whose text is evidence already."""
+                others = np.maximum(pages - text, 0)
+                return (others + SMOOTHING * prior) / (others.sum(axis=1, keepdims=True) + SMOOTHING)
+
+            # How much more often than usual a value goes with the language.
+            lift = share(declared, usual) / usual * share(suffix, usual) / usual
+            weights = text * share(host, share(domain, usual)) * lift
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["page_id"], names.take(pa.array(weights.argmax(axis=1))), pa.array(weights.max(axis=1) / weights.sum(axis=1)),
+                    names.take(pa.array(text.argmax(axis=1))), batch["declared"], batch["host"],
+                ],
+                ["page_id", "lang", "confidence", "text_lang", "declared", "host"],
+            )
+
+    return run
+
+
 def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """(page_id, lang, confidence, text_lang, declared, host) for every row of
     ``pages`` (page_id, url, html); languages are those of ``docs`` (text, lang).
@@ -117,42 +152,18 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         likely.withColumn("domain", F.regexp_extract("host", r"([^.]+\.)?[^.]+$", 0)).withColumn("suffix", F.substring_index("host", ".", -1)),
         "text_evidence",
     )
-    numbers = range(len(langs))
 
     def summed(keys: list[str], name: str) -> DataFrame:
         """How many pages of each language each value has, as far as texts tell."""
-        total = F.array(*[F.sum(F.get("text", F.lit(i))) for i in numbers])
         return stored(likely.groupBy(*keys).agg(total.alias(f"of_{name}")), f"pages_by_{name}")
 
-    whole = likely.agg(*[F.sum(F.get("text", F.lit(i))) for i in numbers]).first()
-    sums = [x or 0.0 for x in whole]
-    count = max(sum(sums), 1.0)
-    overall = F.array(*[F.lit((x + 1) / (count + len(langs))) for x in sums])
+    total = vector_to_array(Summarizer.sum(array_to_vector("text")))
     joined = likely
     for keys, name in ((["host"], "host"), (["domain"], "domain"), (["declared"], "declared"), (["suffix"], "suffix")):
         joined = joined.join(summed(keys, name), keys)
-
-    def others(name: str, i: int) -> Column:
-        """Without the page itself, whose text is evidence already."""
-        return F.greatest(F.get(f"of_{name}", F.lit(i)) - F.get("text", F.lit(i)), F.lit(0.0))
-
-    def total(name: str) -> Column:
-        return sum((others(name, i) for i in numbers), F.lit(0.0))
-
-    weights = []
-    for i in numbers:
-        usual = F.get(overall, F.lit(i))
-        domain = (others("domain", i) + SMOOTHING * usual) / (total("domain") + SMOOTHING)
-        prior = (others("host", i) + SMOOTHING * domain) / (total("host") + SMOOTHING)
-        # How much more often than usual the value goes with the language.
-        lift = [(others(name, i) + SMOOTHING * usual) / (total(name) + SMOOTHING) / usual for name in ("declared", "suffix")]
-        weights.append(F.get("text", F.lit(i)) * prior * lift[0] * lift[1])
-    names = F.array(*map(F.lit, langs))
-    best = F.array_max("weights")
-    return joined.withColumn("weights", F.array(*weights)).select(
-        "page_id",
-        F.get(names, F.array_position("weights", best).cast("int") - 1).alias("lang"),
-        (best / F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)).alias("confidence"),
-        F.get(names, F.array_position("text", F.array_max("text")).cast("int") - 1).alias("text_lang"),
-        "declared", "host",
+    whole = likely.groupBy(F.lit("all")).agg(total.alias("pages")).first()
+    pages_of = np.array(whole.pages) if whole else np.zeros(len(langs))
+    usual = (pages_of + 1) / (max(pages_of.sum(), 1.0) + len(langs))
+    return joined.select("page_id", "declared", "host", "text", *EVIDENCE).mapInArrow(
+        _judged(langs, usual), "page_id long, lang string, confidence double, text_lang string, declared string, host string"
     )

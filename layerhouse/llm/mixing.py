@@ -6,7 +6,7 @@ then sampled with probabilities in proportion to their factors.
 
 Sources may be very many, so their factors stay in Spark: given the factors
 of languages and topics, that of a source follows from its own tokens. The
-driver holds only languages times topics, both of bounded number.
+driver holds only a number for each language and topic.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.llm.texts import slices
@@ -27,8 +27,6 @@ from layerhouse.session import stored
 TOPICS = 8
 #: Word hashes fall into so many features, from which topics are clustered.
 WORD_BINS = 32
-#: Languages with a share of their own; all others share one.
-LANGUAGES = 64
 ROUNDS = 100
 CLOSE = 1e-6
 
@@ -83,17 +81,26 @@ def shares(tokens: np.ndarray, power: float) -> np.ndarray:
     return tempered / max(tempered.sum(), 1e-300)
 
 
+def _cell(langs: list[str], topics: int) -> Column:
+    """The place of a row's language and topic in a matrix of both."""
+    place = F.array_position(F.array(*map(F.lit, langs or [""])), F.col("lang"))
+    return ((place - 1) * topics + F.col("topic")).cast("int")
+
+
+def _numbers(matrix: np.ndarray) -> Column:
+    """All numbers of a matrix as one constant, however many they are."""
+    return F.split(F.lit(",".join(map(repr, matrix.ravel().tolist()))), ",").cast("array<double>")
+
+
 def raked(cells: DataFrame, power: float) -> tuple[DataFrame, list[str], np.ndarray]:
     """Factors that bring ``cells`` (source, lang, topic, tokens) to the target
-    shares of all three: a table (source, factor), the languages with factors
-    of their own, and a matrix by language (the last row: all others) and topic.
+    shares of all three: a table (source, factor), all languages, and a matrix
+    by language and topic.
     """
-    by_lang = cells.groupBy("lang").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
-    langs = [r.lang for r in by_lang]
+    langs = sorted(r.lang for r in cells.select("lang").distinct().collect())
     topics = 1 + (cells.agg(F.max("topic")).first()[0] or 0)
-    place = F.coalesce(F.array_position(F.array(*map(F.lit, langs)), F.col("lang")), F.lit(0)) if langs else F.lit(0)
-    cell = (F.when(place == 0, len(langs)).otherwise(place - 1) * topics + F.col("topic")).cast("int")
-    size = (len(langs) + 1) * topics
+    cell = _cell(langs, topics)
+    size = max(len(langs), 1) * topics
     sources = (
         cells.where("tokens > 0").groupBy("source", cell.alias("cell")).agg(F.sum("tokens").cast("double").alias("n"))
         .groupBy("source").agg(F.collect_list(F.struct("cell", "n")).alias("cells"), F.sum("n").alias("tokens"))
@@ -103,7 +110,7 @@ def raked(cells: DataFrame, power: float) -> tuple[DataFrame, list[str], np.ndar
     target = F.pow("tokens", F.lit(power)) / whole
 
     def factor(matrix: np.ndarray):
-        weights = F.array(*[F.lit(float(x)) for x in matrix.ravel()])
+        weights = _numbers(matrix)
         mass = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["n"] * F.get(weights, c["cell"]))
         return target / mass
 
@@ -142,12 +149,8 @@ def mixed_documents(docs: DataFrame, keep: float = 0.7, power: float = 0.7, seed
     cells = stored(rows.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "cells")
     factors, langs, matrix = raked(cells, power)
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    known = F.array(*map(F.lit, langs)) if langs else F.array(F.lit(""))
-    place = F.array_position(known, F.col("lang"))
-    weights = F.array(*[F.lit(float(x)) for x in matrix.ravel()])
-    cell = F.when(place == 0, len(langs)).otherwise(place - 1) * matrix.shape[1] + F.col("topic")
     chance = F.when(F.col("tokens") == 0, 1.0).otherwise(
-        F.least(F.lit(1.0), F.lit(float(budget)) * F.col("factor") * F.get(weights, cell.cast("int")))
+        F.least(F.lit(1.0), F.lit(float(budget)) * F.col("factor") * F.get(_numbers(matrix), _cell(langs, matrix.shape[1])))
     )
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "copy"), F.lit(2**52)) / F.lit(float(2**52))
     return rows.join(factors, "source", "left").select(
