@@ -139,7 +139,8 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     Without any document of known language, lang is null.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
-    declared = F.lower(F.regexp_extract(F.substring("html", 1, 4096), r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1))
+    # A try ends where the next tag begins, so unclosed tags cost no more than others.
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html(?:(?!<html)[^>])*?\slang\s*=\s*[\"']?([a-z]+)", 1))
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.coalesce(host, F.lit("")).alias("host"), F.coalesce(declared, F.lit("")).alias("declared"), "html"
     )
