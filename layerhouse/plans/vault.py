@@ -337,21 +337,25 @@ def backfill(
 
     The typed payments, the stage, the hubs and the link are loaded for all
     years in one pass each; satellites depend on the order of the runs, so
-    they are loaded year by year, ascending. Finished satellite years are
+    they are loaded year by year, ascending. Finished years of all tables are
     recorded: after a failure the next call continues with the first other one.
     """
     done = {(r["table_name"], r["run_year"]) for r in wh.read(FINISHED).collect()}
     tables = {(s, h): s.table if h == "cumulative" else f"{s.table}_batch" for s in satellites for h in histories}
     left = [(y, s, h) for y in range(first, last + 1) for (s, h), t in tables.items() if (t, y) not in done]
-    if satellites and not left:
+    keys_left = [(t, y) for t in keys for y in range(first, last + 1) if (t, y) not in done]
+    if satellites and not left and not keys_left:
         return
-    first = min((y for y, _, _ in left), default=first)
+    if satellites:
+        first = min([y for y, _, _ in left] + [y for _, y in keys_left])
     load_stage_years(wh, source_dir, first, last)
     for h in HUBS:
         if h.table in keys:
             load_hub(wh, h, first, last)
     if LINK.table in keys:
         load_link(wh, first, last)
+    if keys_left:
+        wh.append(wh.spark.createDataFrame(keys_left, wh.schema(FINISHED)), FINISHED)
     for y, s, h in left:
         load_satellite(wh, s, y, h)
         wh.append(wh.spark.createDataFrame([(tables[s, h], y)], wh.schema(FINISHED)), FINISHED)

@@ -189,3 +189,10 @@ def test_rows_added_follow_the_model(loaded, stage):
             assert got[table, year] == len(rows)
     for table in vault.KEY_TABLES:
         assert sum(n for (t, _), n in got.items() if t == table) == vault.vault_table(loaded, table).count()
+
+
+def test_keys_are_loaded_after_their_satellite(spark, sf_dir, tmp_path):
+    wh = jobs._vault(spark, "keys-later", str(tmp_path))
+    vault.backfill(wh, sf_dir, 2018, satellites=(vault.SAT_USER,), keys=())
+    vault.backfill(wh, sf_dir, 2018, satellites=(vault.SAT_USER,))
+    assert not any(wh.read(table).isEmpty() for table in vault.KEY_TABLES)
