@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from layerhouse.llm import (
     bpe,
+    centroids,
+    class_ngrams,
     language_id,
     line_dedup,
     mixing,
@@ -20,12 +22,16 @@ from layerhouse.llm import (
     quality_model,
     quality_rules,
     secret_scan,
+    token_alignment,
     top_k,
     warc,
 )
+from layerhouse.session import stored
 from layerhouse.sources.staging import table_path
 
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -105,3 +111,32 @@ def quality_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, learned from two thirds of the labels."""
     scores = quality_model.quality_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document's tokens in two vocabularies correspond, and how common
+    its links between them are in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_BPE, PIECE_BPE)]
+    grouped = token_alignment.token_groups(_table(spark, sf_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    short = stored(grouped.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "links", digest), "token_groups")
+    counted = token_alignment.link_counts(short, *files)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every vector, with a digest of the cluster's centroid."""
+    found = centroids.with_inertia(*centroids.clustered(_table(spark, sf_dir, "embeddings")))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document by a model of six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _table(spark, sf_dir, "documents")
+    model = class_ngrams.trained(docs.where(~held_out))
+    scores = class_ngrams.scored(docs, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity"
+    )
