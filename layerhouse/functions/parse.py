@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\u000b\f\r"
 # Integer text: optional sign, digits, optional fraction that is cut off.
-INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Money text: optional sign, digits, optional fraction; no exponent or comma.
-MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Time text: a full date, optionally ' ' or 'T' and a time with optional fraction.
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # Epoch milliseconds that map into timestamps of years 0001..9999.

@@ -23,13 +23,14 @@ from layerhouse.plans import (
     mart,
     predictive,
     quality,
+    retention,
     subscribers,
     traffic,
     vault,
     vault_checks,
 )
 from layerhouse.session import run_dir
-from layerhouse.sources.staging import read_feed, read_text_feed
+from layerhouse.sources.staging import read_control, read_feed, read_text_feed
 from layerhouse.streaming import payments as stream_payments
 from layerhouse.streaming import traffic as stream_traffic
 from layerhouse.streaming.feeds import feed_files
@@ -122,6 +123,23 @@ def lake_backfill(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) ->
     return lake.lake_backfill(_lake(spark, "lake-backfill", warehouse_dir), source_dir, last_year)
 
 
+def lake_partition_audit(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Rows in each year partition of the lake filled up to ``last_year``, and feed rows in none."""
+    wh = _lake(spark, "lake-audit", warehouse_dir)
+    lake.lake_backfill(wh, source_dir, last_year)
+    return lake.partition_audit(wh, source_dir, lake.FIRST_LAKE_YEAR, last_year)
+
+
+def inactive_subscriber_purge(
+    spark, source_dir, first_active_year=LAST_YEAR, last_lake_year=2025, warehouse_dir=None
+) -> DataFrame:
+    """Fill lake and vault, then erase subscribers without rows since ``first_active_year``."""
+    wh = _vault(spark, "retention", warehouse_dir)
+    lake.lake_backfill(wh, source_dir, last_lake_year)
+    vault.backfill(wh, source_dir, LAST_YEAR)
+    return retention.purge_inactive(wh, first_active_year)
+
+
 def ods_partition_replace(spark, source_dir, warehouse_dir=None) -> DataFrame:
     """Load typed traffic for 2019, 2020, 2019 again and 2012; return the table.
 
@@ -219,6 +237,15 @@ def vault_load_year(spark, source_dir, year=LAST_YEAR, warehouse_dir=None) -> Da
     return vault.rows_added(wh, year, year).select("table_name", "rows_added")
 
 
+def vault_load_year_rerun(spark, source_dir, year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Rows each vault table holds after the runs 2018..``year`` and gains when the last one is repeated."""
+    wh = _vault(spark, "vault-rerun", warehouse_dir)
+    if year > vault.FIRST_VAULT_YEAR:
+        vault.backfill(wh, source_dir, year - 1)
+    vault.run_year(wh, source_dir, year)
+    return vault.run_year_again(wh, source_dir, year)
+
+
 def vault_backfill(spark, source_dir, last_year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
     """Catch-up of the vault 2018..``last_year``; rows appended per table and run."""
     wh = _vault(spark, "vault-backfill", warehouse_dir)
@@ -277,10 +304,10 @@ def vault_reconciliation(spark, source_dir, warehouse_dir=None) -> DataFrame:
 # --------------------------------------------------- layers and mart
 
 
-def _layers(spark, source_dir, warehouse_dir, name, last_year):
+def _layers(spark, source_dir, warehouse_dir, name, last_year, plan=None):
     wh = layers.warehouse_for_layers(spark, warehouse_dir or run_dir(spark, name))
     ctx = layers.LoadContext(spark, source_dir, wh)
-    plan = layers.plan_rows(layers.read_plan(spark, source_dir))
+    plan = layers.plan_rows(plan or layers.read_plan(spark, source_dir))
     for y in range(vault.FIRST_VAULT_YEAR, last_year + 1):
         layers.warehouse_load(ctx, plan, y)
     return wh
@@ -312,6 +339,14 @@ def warehouse_load_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None
     return wh.read(mart.FACT).where(F.col("year") == year)
 
 
+def warehouse_table_year(spark, source_dir, table, layer, fill, clear=None, year=LAST_YEAR, warehouse_dir=None) -> DataFrame:
+    """Register one more target table by its statements, run every layer for
+    2018..``year`` and return that table; see ``layers.run_statements``."""
+    tables, types = (read_control(spark, source_dir, name) for name in ("f_meta_tables", "f_meta_type"))
+    plan = layers.step_plan(layers.with_table(tables, types, table, layer, fill, clear), types)
+    return _layers(spark, source_dir, warehouse_dir, f"warehouse-{table}", year, plan).read(table)
+
+
 def mart_stage_year(spark, source_dir, year=DEFAULT_YEAR, warehouse_dir=None) -> DataFrame:
     """Work table of one year's distinct payments with business keys."""
     wh = _layers(spark, source_dir, warehouse_dir, "mart-stage", year)
@@ -624,10 +659,11 @@ def churn_prediction(spark, source_dir, last_train_year=LAST_YEAR - 2) -> DataFr
     return predictive.churn_scores(predictive.churn_features(profile), last_train_year)
 
 
-def payment_amount_forecast(spark, source_dir, horizon=12) -> DataFrame:
-    """Each service's monthly payment total for the next ``horizon`` months."""
-    attributed = predictive.attributed_payments(_charges(spark, source_dir), _payments(spark, source_dir))
-    return predictive.forecast(predictive.monthly_series(attributed), horizon)
+def payment_amount_forecast(spark, source_dir, last_year=LAST_YEAR) -> DataFrame:
+    """Each service's payment total in every month after ``last_year``, from 2018 on."""
+    payments = vault.typed_payments_years(spark, source_dir, vault.FIRST_VAULT_YEAR, last_year)
+    attributed = predictive.attributed_payments(_charges(spark, source_dir), payments)
+    return predictive.forecast(attributed, vault.FIRST_VAULT_YEAR, last_year)
 
 
 def staging_feed(spark, source_dir, feed="stg_traffic") -> DataFrame:

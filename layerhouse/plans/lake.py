@@ -18,6 +18,7 @@ ods_traffic    event_ts (epoch milliseconds, UTC)
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -206,3 +207,25 @@ def lake_backfill(
     ods = wh.read("ods_traffic").where(F.col("year").between(first_year, last_year))
     wh.overwrite_partitions(traffic_mart(ods), "dm_traffic", years)
     return wh.read("dm_traffic").where(F.col("year").between(first_year, last_year))
+
+
+def partition_audit(wh: Warehouse, source_dir: str, first_year: int, last_year: int) -> DataFrame:
+    """(table_name, year, rows) of the stored lake, whose tables are read by name.
+
+    One row for each year partition that has rows. Each typed table has one more
+    row with year NULL: the rows of its feed that no partition holds, as their
+    time is missing, unreadable or outside the years loaded. They are counted as
+    what the feed has and the table has not, so lost rows show up there too.
+    """
+    wh.publish(*ODS_SCHEMAS, "dm_traffic")
+    counts = {}
+    for table in (*ODS_SCHEMAS, "dm_traffic"):
+        held = wh.table(table).where(F.col("year").between(first_year, last_year))
+        counts[table] = held.groupBy("year").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "year", "rows")
+    out = reduce(DataFrame.union, counts.values())
+    for f in FEEDS.values():
+        held = counts[f.table].select((-F.col("rows")).alias("rows"))
+        read = read_feed(wh.spark, source_dir, f.staging).agg(F.count(F.lit(1)).alias("rows"))
+        left = read.union(held).agg(F.sum("rows").alias("rows"))
+        out = out.union(left.select(F.lit(f.table).alias("table_name"), F.lit(None).cast("int").alias("year"), "rows"))
+    return out

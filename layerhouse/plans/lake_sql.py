@@ -40,3 +40,13 @@ ODS_PARTITION_REPLACE_SQL = f"""
 SELECT *, CAST(year(event_ts) AS INTEGER) AS year FROM {TYPED_TRAFFIC} t
 WHERE year(event_ts) IN (2019, 2020)
 """
+
+_FEEDS = (("billing", TYPED_BILLING, "created_at"), ("issue", TYPED_ISSUE, "end_time"), ("payment", TYPED_PAYMENT, "pay_date"), ("traffic", TYPED_TRAFFIC, "event_ts"))
+
+LAKE_PARTITION_AUDIT_SQL = " UNION ALL ".join(
+    f"""
+SELECT 'ods_{feed}' AS table_name, y AS year, count(*) AS rows
+FROM (SELECT CAST(year({time}) AS INTEGER) AS y FROM {typed} t) q WHERE y BETWEEN 2012 AND {LAST_YEAR} GROUP BY y
+UNION ALL SELECT 'ods_{feed}', NULL, count(*) FROM {typed} t WHERE year({time}) IS NULL OR year({time}) NOT BETWEEN 2012 AND {LAST_YEAR}"""
+    for feed, typed, time in _FEEDS
+) + f" UNION ALL SELECT 'dm_traffic', year, count(*) FROM ({LAKE_BACKFILL_SQL}) m GROUP BY year"

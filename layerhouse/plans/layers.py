@@ -7,10 +7,12 @@ statement is cleared and refilled (its year, or whole), one without is
 appended to; a table without a fill statement stops the run with an error
 naming the table and the statement, leaving the earlier tables written.
 
-The statements in the control table are written for the database the loads
-came from; here each registered table name is bound to a Spark job (see
-``STEPS``) and the control rows decide which jobs run, in what order, and
-whether they clear first. Only the control rows (a handful) reach the driver.
+Tables whose load is more than a statement (the typed store, the vault, the
+mart) are bound to a Spark job, see ``STEPS``; their control rows decide which
+jobs run, in what order, and whether they clear first. Any other table needs
+nothing but its control row: its own statements run as Spark SQL over the
+warehouse's tables, which are read by name. Only the control rows (a handful)
+reach the driver.
 
 Layers run in the order ods, hub, link, satellite, dmtmp, dmdim, dmfct;
 ods, satellite, dmtmp and dmfct receive the run date, the others act on
@@ -19,11 +21,13 @@ everything loaded so far.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from layerhouse.plans import lake, mart, vault
 from layerhouse.sources.staging import read_control
@@ -33,6 +37,11 @@ LAYER_ORDER = ("ods", "hub", "link", "satellite", "dmtmp", "dmdim", "dmfct")
 DATED_LAYERS = ("ods", "satellite", "dmtmp", "dmfct")
 
 
+#: How statements name their target; the rest is a query or a condition for Spark.
+FILL = re.compile(r"\s*insert\s+into\s+(?:table\s+)?\S+\s+((?:select|with)\b.*)", re.IGNORECASE | re.DOTALL)
+CLEAR = re.compile(r"\s*(?:delete\s+from\s+\S+(?:\s+where\b(?P<condition>.*))?|truncate\s+(?:table\s+)?\S+)\s*", re.IGNORECASE | re.DOTALL)
+
+
 class LayerStepError(RuntimeError):
     """A registered step could not run; names the table and its statement."""
 
@@ -154,6 +163,46 @@ STEPS: dict[str, StepJob] = {
 }
 
 
+def run_statements(ctx: LoadContext, table: str, fill: str, clear: str | None, run_year: int | None) -> None:
+    """Clear and fill a table by its own statements.
+
+    ``fill`` is ``insert into <table> select ...``, ``clear`` is ``delete from
+    <table> [where ...]`` or ``truncate <table>``, both in Spark SQL. ``{0}``
+    stands for the schema that holds the warehouse's tables and ``{1}`` for the
+    run's timestamp, 1 January of its year, which undated layers do not have. The query's
+    column names and types are those of the table; one with a column ``year``
+    is partitioned by it.
+    """
+    wh = ctx.warehouse
+    wh.publish(*wh.named_in(fill))
+    names = [wh.database] + ([f"{run_year}-01-01 00:00:00"] if run_year else [])
+    query = FILL.fullmatch(fill.format(*names))
+    cleared = clear and CLEAR.fullmatch(clear.format(*names))
+    if not query or (clear and not cleared):
+        raise ValueError("fill by 'insert into ... select', clear by 'delete from' or 'truncate'")
+    if not wh.declared(table):
+        fields = ctx.spark.sql(query[1]).schema.fields
+        wh.declare(table, StructType([StructField(f.name, f.dataType) for f in fields]), "year" if any(f.name == "year" for f in fields) else None)
+    if cleared and cleared["condition"]:
+        wh.delete_where(table, cleared["condition"])
+    elif cleared:
+        wh.clear(table)
+    wh.publish(table)
+    # Inserts bind by position.
+    wh.append(ctx.spark.sql(query[1]).toDF(*wh.schema(table).names), table)
+
+
+def with_table(meta_tables: DataFrame, meta_type: DataFrame, table: str, layer: str, fill: str, clear: str | None = None) -> DataFrame:
+    """The control table with one more row, which registers ``table`` as the last
+    step of ``layer``. See ``run_statements`` for ``fill`` and ``clear``."""
+    last = meta_tables.agg(F.coalesce(F.max("tbl_id"), F.lit(0)).alias("last"))
+    row = meta_type.where(F.col("type_name") == layer).crossJoin(last).select(
+        (F.col("last") + 1).alias("tbl_id"), F.lit(table).alias("tbl_name"), F.col("type_id").alias("tbl_type_id"),
+        F.lit(fill).alias("tbl_fill_query"), F.lit(clear).cast("string").alias("tbl_del_query"),
+    )
+    return meta_tables.unionByName(row)
+
+
 def warehouse_for_layers(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse(spark, root)
     vault.declare_vault(wh)
@@ -170,7 +219,7 @@ def read_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plan_rows(plan: DataFrame) -> list:
     """The control rows of a step plan, in id order (a handful of rows)."""
-    return plan.orderBy("tbl_id").select("layer", "tbl_id", "tbl_name", "action", "tbl_fill_query").collect()
+    return plan.orderBy("tbl_id").select("layer", "tbl_id", "tbl_name", "action", "tbl_fill_query", "tbl_del_query").collect()
 
 
 def load_layer(ctx: LoadContext, plan, layer: str, run_year: int | None) -> list[dict]:
@@ -189,12 +238,11 @@ def load_layer(ctx: LoadContext, plan, layer: str, run_year: int | None) -> list
                 f"fill statement of {s['tbl_name']} is empty; statement: {s['tbl_fill_query']!r}"
             )
         job = STEPS.get(s["tbl_name"])
-        if job is None:
-            raise LayerStepError(
-                f"no job bound to table {s['tbl_name']}; statement: {s['tbl_fill_query']!r}"
-            )
         try:
-            job(ctx, run_year, s["action"] == "clear_fill")
+            if job is None:
+                run_statements(ctx, s["tbl_name"], s["tbl_fill_query"], s["tbl_del_query"], run_year)
+            else:
+                job(ctx, run_year, s["action"] == "clear_fill")
         except Exception as exc:
             raise LayerStepError(
                 f"step for {s['tbl_name']} failed: {exc}; statement: {s['tbl_fill_query']!r}"

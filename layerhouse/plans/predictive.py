@@ -8,8 +8,8 @@
 - ``churn_scores``: logistic-regression probability that a subscriber active
   in a year has no charges and no traffic the next year, trained on years
   whose next year is observed.
-- ``payment_forecast``: each service's monthly payment total for the next
-  twelve months from a least-squares trend plus a calendar-month effect.
+- ``forecast``: each service's monthly payment total for the next year from a
+  least-squares trend plus a calendar-month effect.
 
 All features are built with partial aggregates; models are fitted by Spark
 ML (distributed iterations) or by closed-form aggregates.
@@ -31,12 +31,11 @@ from layerhouse.functions.parse import label
 ROBUST_Z = 3.5
 # Scale that makes the MAD estimate the standard deviation of normal data.
 MAD_SCALE = 1.4826
-# Days a subscriber needs before its own baseline is trusted.
-MIN_BASELINE_DAYS = 14
+# Days of its own that outweigh what is usual for all subscribers.
+PRIOR_DAYS = 14
 SEGMENTS = 4
 SEED = 17
 QUANTILE_ACCURACY = 100_000
-UNATTRIBUTED = "(unattributed)"
 
 
 def daily_totals(traffic: DataFrame) -> DataFrame:
@@ -54,8 +53,12 @@ def anomalous_days(traffic: DataFrame) -> DataFrame:
     """(user_id, day, records, bytes_received_total, baseline_median,
     baseline_mad, robust_z) for days with |robust z| above the threshold.
 
-    The median and the MAD are lower medians of the user's daily totals;
-    users with a zero MAD or too few active days are not flagged.
+    ``baseline_median`` is the lower median of the user's daily totals and
+    ``baseline_mad`` that of their distances from it. The spread that a day is
+    measured by mixes the latter, weighted by the user's number of days, with
+    the distance that is usual for all subscribers relative to their medians,
+    which counts as ``PRIOR_DAYS``. So new and perfectly steady subscribers are
+    judged too.
     """
     days = daily_totals(traffic)
     med = days.groupBy("user_id").agg(
@@ -68,16 +71,18 @@ def anomalous_days(traffic: DataFrame) -> DataFrame:
     mad = dev.groupBy("user_id").agg(
         F.percentile_approx("_dev", 0.5, QUANTILE_ACCURACY).alias("baseline_mad")
     )
+    usual = (
+        dev.where("baseline_median > 0")
+        .select(F.percentile_approx(F.col("_dev") / F.col("baseline_median"), 0.5, QUANTILE_ACCURACY))
+        .scalar()
+    )
+    own, others = F.col("_days") * F.col("baseline_mad"), PRIOR_DAYS * F.coalesce(usual, F.lit(1.0)) * F.col("baseline_median")
+    # At least a byte, for subscribers whose usual day has none.
+    spread = F.greatest((own + others) / (F.col("_days") + PRIOR_DAYS), F.lit(1.0))
     scored = dev.join(mad, "user_id").withColumn(
-        "robust_z",
-        (F.col("bytes_received_total") - F.col("baseline_median"))
-        / (F.lit(MAD_SCALE) * F.col("baseline_mad")),
-    )
-    return scored.where(
-        (F.col("_days") >= MIN_BASELINE_DAYS)
-        & (F.col("baseline_mad") > 0)
-        & (F.abs("robust_z") > ROBUST_Z)
-    ).select(
+        "robust_z", (F.col("bytes_received_total") - F.col("baseline_median")) / (F.lit(MAD_SCALE) * spread)
+    )
+    return scored.where(F.abs("robust_z") > ROBUST_Z).select(
         "user_id", "day", "records", "bytes_received_total", "baseline_median", "baseline_mad", "robust_z"
     )
 
@@ -169,75 +174,73 @@ def churn_scores(features: DataFrame, last_train_year: int) -> DataFrame:
 
 
 def attributed_payments(charges: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments split over services by the positive amounts billed to the same
-    user for the same billing period; payments without such a bill go to the
-    service ``UNATTRIBUTED``. Returns (service, month, amount)."""
-    key = ["user_id", "billing_period"]
+    """(service, month, amount): payments shared out over the services they pay for.
+
+    A payment goes to the services with positive charges to its user for its
+    billing period, in proportion to them; without any, to all services with
+    positive charges to its user; failing these too, to the service NULL. So the
+    amounts add up to the payments. ``month`` counts months since year 0.
+    """
     billed = (
-        charges.where(F.col("user_id").isNotNull() & F.col("billing_period").isNotNull() & (F.col("sum") > 0))
-        .groupBy(*key, label("service").alias("service"))
+        charges.where(F.col("user_id").isNotNull() & (F.col("sum") > 0))
+        .groupBy("user_id", "billing_period", label("service").alias("service"))
         .agg(F.sum("sum").cast("double").alias("_billed"))
     )
-    share = billed.withColumn(
-        "_share", F.col("_billed") / F.sum("_billed").over(Window.partitionBy(*key))
-    ).select(*key, "service", "_share")
+
+    def shares(of: DataFrame, *key: str) -> DataFrame:
+        by_service = F.collect_list(F.struct("service", "_billed"))
+        return of.groupBy(*key).agg(by_service.alias(f"_by_{key[-1]}"))
+
     paid = payments.where(F.col("pay_date").isNotNull() & F.col("sum").isNotNull()).select(
-        *key, F.trunc("pay_date", "month").alias("month"), F.col("sum").cast("double").alias("_paid")
+        "user_id", "billing_period", _month("pay_date").alias("month"), F.col("sum").cast("double").alias("_paid")
+    ).groupBy("user_id", "billing_period", "month").agg(F.sum("_paid").alias("_paid"))
+    of_user = billed.groupBy("user_id", "service").agg(F.sum("_billed").alias("_billed"))
+    nobody = F.array(F.struct(F.lit(None).cast("string").alias("service"), F.lit(1.0).alias("_billed")))
+    split = (
+        paid.join(shares(billed, "user_id", "billing_period"), ["user_id", "billing_period"], "left")
+        .join(shares(of_user, "user_id"), "user_id", "left")
+        .withColumn("_shares", F.coalesce("_by_billing_period", "_by_user_id", nobody))
+        .withColumn("_whole", F.aggregate("_shares", F.lit(0.0), lambda whole, s: whole + s["_billed"]))
     )
-    split = paid.join(share, key, "left")
-    return split.select(
-        F.coalesce(F.col("service"), F.lit(UNATTRIBUTED)).alias("service"),
-        "month",
-        (F.col("_paid") * F.coalesce(F.col("_share"), F.lit(1.0))).alias("amount"),
+    return split.select("month", "_paid", "_whole", F.inline("_shares")).select(
+        "service", "month", (F.col("_paid") * F.col("_billed") / F.col("_whole")).alias("amount")
     )
 
 
-def monthly_series(attributed: DataFrame) -> DataFrame:
-    return attributed.groupBy("service", "month").agg(F.sum("amount").alias("total"))
+def _month(c: str):
+    return F.year(c) * 12 + F.month(c) - 1
 
 
-def forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
-    """(service, month, forecast, trend, seasonal) for the ``horizon`` months
-    after the last month that any service has.
+def forecast(attributed: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """(service, month, forecast_total) for each service and month (yyyyMM) of
+    the year after ``last_year``.
 
-    trend = a + b * t by least squares over the month index t; seasonal = the
-    mean residual of the calendar month. Months without payments after a
-    service's first month count as 0, and so do negative forecasts.
+    A service's history is its total in every month of ``first_year`` to
+    ``last_year``, 0 where it has none. The forecast is its least-squares trend
+    plus the mean residual of the calendar month, and never negative.
     """
-    base = series.select(
-        "service", (F.year("month") * 12 + F.month("month") - 1).alias("t"), "total"
-    )
-    last = base.select(F.max("t")).scalar()
-    span = base.groupBy("service").agg(F.min("t").alias("t_first")).withColumn("t_last", last)
-    grid = span.select("service", "t_last", F.explode(F.sequence("t_first", "t_last")).alias("t"))
-    dense = grid.join(base, ["service", "t"], "left").withColumn(
-        "total", F.coalesce(F.col("total"), F.lit(0.0))
-    )
-    fit = dense.groupBy("service").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("total").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("total")).alias("sty"),
-        F.max("t_last").alias("t_last"),
-    )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
-    seasonal = (
-        dense.join(fit.select("service", "a", "b"), "service")
-        .groupBy("service", (F.col("t") % 12).alias("m"))
-        .agg(F.avg(F.col("total") - (F.col("a") + F.col("b") * F.col("t"))).alias("seasonal"))
-    )
-    future = fit.select(
-        "service", "a", "b", F.explode(F.sequence(F.col("t_last") + 1, F.col("t_last") + horizon)).alias("t")
-    ).withColumn("m", F.col("t") % 12)
-    out = future.join(seasonal, ["service", "m"], "left").select(
+    n = 12 * (last_year + 1 - first_year)
+    middle, squares = (n - 1) / 2, n * (n * n - 1) / 12
+    series = (
+        attributed.groupBy("service", "month").agg(F.sum("amount").alias("total"))
+        # At most one entry a month.
+        .groupBy("service").agg(F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("totals"))
+    )
+    total = lambda month: F.coalesce(F.try_element_at("totals", month + 12 * first_year), F.lit(0.0))
+    added = lambda values: F.aggregate(values, F.lit(0.0), lambda x, y: x + y)
+    months = F.sequence(F.lit(0), F.lit(n - 1))
+    fitted = series.withColumn("history", F.transform(months, total)).select(
         "service",
-        F.make_date((F.col("t") / 12).cast("int"), (F.col("m") + 1).cast("int"), F.lit(1)).alias("month"),
-        (F.col("a") + F.col("b") * F.col("t")).alias("trend"),
-        F.coalesce(F.col("seasonal"), F.lit(0.0)).alias("seasonal"),
-    )
-    return out.withColumn("forecast", F.greatest(F.col("trend") + F.col("seasonal"), F.lit(0.0))).select(
-        "service", "month", "forecast", "trend", "seasonal"
+        "history",
+        (added("history") / n).alias("mean"),
+        (added(F.transform("history", lambda y, t: (t - middle) * y)) / squares).alias("slope"),
+    )
+    trend = lambda t: F.col("mean") + F.col("slope") * (t - middle)
+    residuals = F.transform("history", lambda y, t: y - trend(t))
+    future = fitted.withColumn("residuals", residuals).withColumn("next", F.explode(F.sequence(F.lit(0), F.lit(11))))
+    seasonal = added(F.filter("residuals", lambda _, t: t % 12 == F.col("next"))) / (n // 12)
+    return future.select(
+        "service",
+        (100 * (last_year + 1) + 1 + F.col("next")).cast("int").alias("month"),
+        F.greatest(trend(F.col("next") + n) + seasonal, F.lit(0.0)).cast("decimal(30,2)").alias("forecast_total"),
     )

@@ -4,12 +4,15 @@ A yearly run refreshes the year's typed payments, replaces the year of the
 hashed stage (load date 1 January of the year), appends new keys to the four
 hubs and new combinations to the link, then appends to both satellites.
 
-Hubs, the link and satellites are append-only tables partitioned by
-``run_year``, the yearly run that appended the rows. Hubs and the link
-append only keys they do not hold yet, so repeating a run adds nothing.
-Satellites write only their run's partition, computed from rows of earlier
-runs, so repeating or resuming a run never doubles rows either. The rows a
-run added are its ``run_year`` partition.
+Hubs, the link and satellites are append-only tables partitioned by the run
+that appended the rows. Hubs and the link append only keys they do not hold
+yet, so repeating a run adds nothing.
+
+Runs of satellites are numbered, 202301 being the first run of 2023. A run
+writes its own partition from the rows of finished runs, and is recorded as
+finished afterwards. So trying a failed run again replaces what it left, while
+running a finished year once more is a run of its own, which appends what the
+satellite rule then yields.
 
 The satellite rule (``history="cumulative"``) follows the yearly loads it
 replaces: the source is every stage row loaded up to the run date, the
@@ -23,6 +26,7 @@ before it, so each run is repeatable.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +86,13 @@ SAT_PAYMENT = Satellite(
 SATELLITES = (SAT_USER, SAT_PAYMENT)
 KEY_TABLES = tuple(h.table for h in HUBS) + (LINK.table,)
 VAULT_TABLES = KEY_TABLES + tuple(s.table for s in SATELLITES)
-#: The satellite years that backfills have finished.
+#: The finished runs: a row for each table, year and repetition.
 FINISHED = "dds_finished_runs"
 
 _S = StringType()
 _TS = schemas.TS
 _RUN = StructField("run_year", IntegerType(), True)
+_NUMBERED_RUN = StructField("run", IntegerType(), True)
 
 STAGE_SCHEMA = StructType(
     [f for f in schemas.ODS_PAYMENT.fields if f.name != "year"]
@@ -137,7 +142,7 @@ def _sat_schema(s: Satellite) -> StructType:
         + [StructField(p, types[p], True) for p in s.payload]
         + [StructField("effective_date", _TS, True)]
         + _AUDIT
-        + [_RUN]
+        + [_NUMBERED_RUN]
     )
 
 
@@ -149,8 +154,8 @@ def declare_vault(wh: Warehouse) -> None:
     wh.declare(LINK.table, LINK_SCHEMA, "run_year")
     wh.declare(FINISHED, StructType([StructField("table_name", _S, True), _RUN]))
     for s in SATELLITES:
-        wh.declare(s.table, _sat_schema(s), "run_year")
-        wh.declare(f"{s.table}_batch", _sat_schema(s), "run_year")
+        wh.declare(s.table, _sat_schema(s), "run")
+        wh.declare(f"{s.table}_batch", _sat_schema(s), "run")
 
 
 def vault_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -161,7 +166,7 @@ def vault_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 def public_columns(wh: Warehouse, table: str) -> list[str]:
     """A vault table's columns without its run partition."""
-    return [f.name for f in wh.schema(table).fields if f.name != "run_year"]
+    return [f.name for f in wh.schema(table).fields if f.name not in ("run_year", "run")]
 
 
 # ------------------------------------------------------------------ stage
@@ -295,33 +300,58 @@ def satellite_delta(
     else:
         raise ValueError(f"unknown history mode: {history}")
     latest = latest_pairs(in_scope, key, hd, "load_date")
-    return (
-        source.distinct()
-        .join(latest, on=[key, hd], how="left_anti")
-        .withColumn("run_year", F.lit(run_year))
-    )
+    return source.distinct().join(latest, on=[key, hd], how="left_anti")
+
+
+def finished_runs(wh: Warehouse, table: str) -> Counter[int]:
+    """How often each year has run for a table."""
+    return Counter(r["run_year"] for r in wh.read(FINISHED).where(F.col("table_name") == table).collect())
 
 
 def load_satellite(wh: Warehouse, sat: Satellite, run_year: int, history: str = "cumulative") -> None:
-    """Append run ``run_year``'s rows to a satellite (its own partition)."""
+    """Append what run ``run_year`` adds to a satellite.
+
+    A year that finished before runs once more under the next number. With
+    ``history="batch"`` it replaces its rows instead, compared with earlier years.
+    """
     table = sat.table if history == "cumulative" else f"{sat.table}_batch"
-    stage = _stage_upto(wh, run_year)
-    existing = wh.read(table).where(F.col("run_year") < run_year)
-    delta = satellite_delta(stage, existing, sat, run_year, history)
-    wh.overwrite_partition(delta, table, run_year)
+    runs = finished_runs(wh, table)
+    if history == "cumulative":
+        run = 100 * run_year + runs[run_year] + 1
+        earlier = F.col("run").isin([100 * year + i + 1 for year, n in runs.items() for i in range(n)])
+    else:
+        run = 100 * run_year + 1
+        earlier = F.col("run") < 100 * run_year
+    delta = satellite_delta(_stage_upto(wh, run_year), wh.read(table).where(earlier), sat, run_year, history)
+    wh.overwrite_partition(delta, table, run)
+    wh.append(wh.spark.createDataFrame([(table, run_year)], wh.schema(FINISHED)), FINISHED)
 
 
 # ------------------------------------------------------------------- runs
 
 
 def run_year(wh: Warehouse, source_dir: str, year: int) -> None:
-    """One yearly vault run; earlier years must have run already."""
+    """One yearly vault run; earlier years must have run already.
+
+    After a failure between the satellites the next call finishes that run.
+    """
     load_stage_year(wh, source_dir, year)
     for h in HUBS:
         load_hub(wh, h, year, year)
     load_link(wh, year, year)
+    runs = {s: finished_runs(wh, s.table)[year] for s in SATELLITES}
     for s in SATELLITES:
-        load_satellite(wh, s, year)
+        if runs[s] == min(runs.values()):
+            load_satellite(wh, s, year)
+
+
+def run_year_again(wh: Warehouse, source_dir: str, year: int) -> DataFrame:
+    """Repeat the finished run of ``year``; (table_name, rows_before, rows_added)."""
+    before = wh.sizes(VAULT_TABLES)
+    run_year(wh, source_dir, year)
+    after = wh.sizes(VAULT_TABLES)
+    rows = [(table, before[table], after[table] - before[table]) for table in VAULT_TABLES]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_before long, rows_added long")
 
 
 def backfill(
@@ -358,7 +388,6 @@ def backfill(
         wh.append(wh.spark.createDataFrame(keys_left, wh.schema(FINISHED)), FINISHED)
     for y, s, h in left:
         load_satellite(wh, s, y, h)
-        wh.append(wh.spark.createDataFrame([(tables[s, h], y)], wh.schema(FINISHED)), FINISHED)
 
 
 def rows_added(wh: Warehouse, first: int, last: int, tables=VAULT_TABLES) -> DataFrame:
@@ -367,8 +396,10 @@ def rows_added(wh: Warehouse, first: int, last: int, tables=VAULT_TABLES) -> Dat
     years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("run_year"))
     parts = []
     for t in tables:
+        rows = wh.read(t)
+        numbered = "run" in rows.columns
         counts = (
-            wh.read(t)
+            (rows.select((F.col("run") / 100).cast("int").alias("run_year")) if numbered else rows)
             .where(F.col("run_year").between(first, last))
             .groupBy("run_year")
             .agg(F.count(F.lit(1)).alias("rows_added"))

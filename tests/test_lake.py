@@ -74,3 +74,16 @@ def test_text_feeds_give_the_same_tables_as_typed_ones(spark, sf_dir, scratch_di
     text = jobs.lake_load_year_text_feeds(spark, f"{scratch_dir}/in", warehouse_dir=f"{scratch_dir}/text")
     typed = jobs.lake_load_year(spark, sf_dir, warehouse_dir=f"{scratch_dir}/typed")
     assert not typed.isEmpty() and text.exceptAll(typed).isEmpty() and typed.exceptAll(text).isEmpty()
+
+
+def test_partition_audit_reads_the_tables_by_name(spark, sf_dir, odd_dir, duck, duck_odd, scratch_dir):
+    df = jobs.lake_partition_audit(spark, sf_dir, warehouse_dir=f"{scratch_dir}/all")
+    assert_matches_sql(df, duck, lake_sql.LAKE_PARTITION_AUDIT_SQL)
+    assert_matches_sql(jobs.lake_partition_audit(spark, odd_dir, warehouse_dir=f"{scratch_dir}/odd"), duck_odd, lake_sql.LAKE_PARTITION_AUDIT_SQL)
+    wh = lake.lake_warehouse(spark, f"{scratch_dir}/all")
+    wh.publish("ods_traffic", "dm_traffic")
+    for name in ("ods_traffic", "dm_traffic"):
+        assert wh.table(name).schema == wh.schema(name)
+    named = spark.sql(f"SELECT * FROM {wh.database}.ods_traffic WHERE year = 2021")
+    assert "PartitionFilters: [isnotnull(year" in plan_text(named)
+    assert_matches_sql(named, duck, lake_sql.ODS_TRAFFIC_YEAR_SQL)

@@ -98,3 +98,46 @@ def test_load_layer_reports_empty_tables(spark, sf_dir, scratch_dir):
     got = jobs.load_layer(spark, sf_dir, year=1990, layer="ods", warehouse_dir=scratch_dir).collect()
     assert [(r.tbl_name, r.table_rows) for r in got] == [("ods_payment", 0), ("ods_payment_hashed", 0)]
     assert jobs.load_layer(spark, sf_dir, layer="none", warehouse_dir=scratch_dir).isEmpty()
+
+
+# Statements made up for the tests, in the form that control rows hold.
+FILL = """insert into {0}.dm_fct_account select account_key, count(*) as payments, sum(sum) as total,
+  extract(year from '{1}'::timestamp) as year from {0}.dm_tmp_payment group by account_key"""
+CLEAR = "delete from {0}.dm_fct_account where year = extract(year from '{1}'::timestamp)"
+
+
+def one_step(spark, sf_dir, table, fill, clear=None, layer="dmfct"):
+    tables, types = (layers.read_control(spark, sf_dir, name) for name in ("f_meta_tables", "f_meta_type"))
+    plan = layers.step_plan(layers.with_table(tables, types, table, layer, fill, clear), types)
+    rows = layers.plan_rows(plan)
+    assert rows[-1]["tbl_name"] == table and len(rows) == layers.read_plan(spark, sf_dir).count() + 1
+    return rows[-1:]
+
+
+def test_a_control_row_is_enough_to_fill_and_clear_a_table(warehouse, spark, sf_dir, duck):
+    ctx = layers.LoadContext(spark, sf_dir, layers.warehouse_for_layers(spark, warehouse.root))
+    plan = one_step(spark, sf_dir, "dm_fct_account", FILL, CLEAR)
+    sql = f"""SELECT account_key, count(*), sum("sum"), 2023 FROM {_payments(2023, 2023)} p GROUP BY account_key"""
+    for _ in range(2):
+        layers.load_layer(ctx, plan, "dmfct", 2023)
+        assert_matches_sql(ctx.warehouse.read("dm_fct_account"), duck, sql)
+    # Another year is added next to the first one, also by a later session.
+    ctx = layers.LoadContext(spark, sf_dir, layers.warehouse_for_layers(spark, warehouse.root))
+    layers.load_layer(ctx, plan, "dmfct", 2022)
+    years = {r["year"]: r["count"] for r in ctx.warehouse.read("dm_fct_account").groupBy("year").count().collect()}
+    assert years[2022] == years[2023] > 0
+
+
+def test_statements_without_a_clear_append(warehouse, spark, sf_dir):
+    ctx = layers.LoadContext(spark, sf_dir, layers.warehouse_for_layers(spark, warehouse.root))
+    plan = one_step(spark, sf_dir, "dm_dim_account", "insert into {0}.dm_dim_account select distinct account_key from {0}.dm_tmp_payment", layer="dmdim")
+    for n in (1, 2):
+        layers.load_layer(ctx, plan, "dmdim", None)
+        table = ctx.warehouse.read("dm_dim_account")
+        assert table.count() == n * table.distinct().count() > 0
+
+
+def test_other_statements_are_refused_by_name(warehouse, spark, sf_dir):
+    ctx = layers.LoadContext(spark, sf_dir, layers.warehouse_for_layers(spark, warehouse.root))
+    with pytest.raises(layers.LayerStepError, match="dm_other.*update"):
+        layers.load_layer(ctx, one_step(spark, sf_dir, "dm_other", "update {0}.dm_other set a = 1"), "dmfct", 2023)

@@ -120,13 +120,32 @@ def test_hub_keys_unique_and_link_keys_in_hubs(loaded):
         assert link.join(hub, h.pk, "left_anti").count() == 0
 
 
-def test_rerun_of_a_year_changes_nothing(spark, sf_dir, tmp_path_factory):
-    wh = vault.vault_warehouse(spark, str(tmp_path_factory.mktemp("rerun")))
-    vault.backfill(wh, sf_dir, 2020)
-    before = {t: sorted(vault.vault_table(wh, t).collect()) for t in vault.VAULT_TABLES}
-    vault.run_year(wh, sf_dir, 2020)
-    after = {t: sorted(vault.vault_table(wh, t).collect()) for t in vault.VAULT_TABLES}
-    assert before == after
+def test_a_repeated_year_is_a_run_of_its_own(spark, sf_dir, stage, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("rerun"))
+    got = {r["table_name"]: r for r in jobs.vault_load_year_rerun(spark, sf_dir, year=2020, warehouse_dir=folder).collect()}
+    wh = vault.vault_warehouse(spark, folder)
+    for table in vault.KEY_TABLES:
+        assert got[table]["rows_added"] == 0 and got[table]["rows_before"] == wh.read(table).count() > 0
+    for table, of in (("dds_sat_user_info", USER), ("dds_sat_link_payment", PAYMENT)):
+        once, twice = (satellite([r for r in stage if r["year"] <= 2020], *of, runs=[2018, 2019, 2020, *again]) for again in ([], [2020]))
+        assert_rows(vault.vault_table(wh, table), [r for rows in twice.values() for r in rows])
+        assert got[table]["rows_before"] == sum(map(len, once.values()))
+        assert got[table]["rows_added"] == len(twice[2020]) - len(once[2020])
+    assert got["dds_sat_user_info"]["rows_added"] > 0
+    assert wh.read(vault.STAGE).where("year = 2020").count() == sum(r["year"] == 2020 for r in stage)
+
+
+def test_trying_a_failed_run_again_replaces_what_it_left(spark, sf_dir, stage, tmp_path):
+    wh = vault.vault_warehouse(spark, str(tmp_path))
+    vault.run_year(wh, sf_dir, 2018)
+    vault.load_stage_year(wh, sf_dir, 2019)
+    # One satellite finished, the other one left rows without finishing.
+    vault.load_satellite(wh, vault.SAT_USER, 2019)
+    wh.overwrite_partition(wh.read(vault.SAT_PAYMENT.table), vault.SAT_PAYMENT.table, 201901)
+    vault.run_year(wh, sf_dir, 2019)
+    for table, of in (("dds_sat_user_info", USER), ("dds_sat_link_payment", PAYMENT)):
+        want = satellite([r for r in stage if r["year"] <= 2019], *of)
+        assert_rows(vault.vault_table(wh, table), [r for rows in want.values() for r in rows])
 
 
 def test_yearly_runs_equal_backfill(spark, sf_dir, loaded, tmp_path_factory):
@@ -160,7 +179,7 @@ def _run_history(spark, rows, history):
         ("k", v, v, dt.datetime(y, 6, 1), dt.datetime(y, 1, 1), "src", y) for v, y in rows
     ]
     stage = spark.createDataFrame(data, schema)
-    sat_schema = "user_pk string, user_hashdiff string, phone string, effective_date timestamp_ntz, load_date timestamp_ntz, record_source string, run_year int"
+    sat_schema = "user_pk string, user_hashdiff string, phone string, effective_date timestamp_ntz, load_date timestamp_ntz, record_source string"
     sat = spark.createDataFrame([], sat_schema)
     for run in (2018, 2019, 2020):
         delta = vault.satellite_delta(stage.where(F.col("year") <= run), sat, vault.SAT_USER, run, history)
