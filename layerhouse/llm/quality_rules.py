@@ -21,8 +21,8 @@ WHITE = r"[\x20\x09-\x0D]+"
 RATES = {"word_length": 0.5, "symbols": 0.05, "repeated_lines": 0.05, "repeated_words": 0.08}
 #: Widths of the middle half that a rate may lie outside it.
 REACH = 4.0
-#: Documents a sketch needs; smaller groups use that of their language, then that of all.
-ENOUGH = 200
+#: How many documents of its language a group's own range is weighed against, and a language's against those of all.
+PRIOR = 200.0
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -74,8 +74,13 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def usual_ranges(rates: DataFrame) -> DataFrame:
-    """(lang, source, <rate>_low, <rate>_high) for each pair of language and
-    source. Sketches are gathered once a pair and merged from there."""
+    """(lang, source, usual_<rate>) for each pair of language and source, each with
+    ``low`` and ``high``. Sketches are gathered once a pair and merged from there.
+
+    A pair's range is the mean of its own, weighted by its documents, and that of
+    its language, weighted by ``PRIOR``; the latter leans on all documents alike.
+    So a range moves smoothly while a group grows. Without rows there are none.
+    """
     sketches = stored(
         rates.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES]), "sketches"
     )
@@ -91,15 +96,18 @@ def usual_ranges(rates: DataFrame) -> DataFrame:
 
     own = sketches.select("lang", "source", F.col("n").alias("n_own"), *limits("own"))
     by_lang = sketches.groupBy("lang").agg(*merged).select("lang", F.col("n").alias("n_lang"), *limits("lang"))
-    of_all = sketches.agg(*merged).select(*limits("all"))
+    # Without rows the sketch of all is empty, and has no quantiles.
+    of_all = sketches.agg(*merged).where("n > 0").select(*limits("all"))
     every = own.join(by_lang, "lang").join(F.broadcast(of_all))
 
-    def chosen(rate: str) -> Column:
-        return (
-            F.when(F.col("n_own") >= ENOUGH, F.col(f"own_{rate}")).when(F.col("n_lang") >= ENOUGH, F.col(f"lang_{rate}")).otherwise(F.col(f"all_{rate}"))
-        )
+    def blended(rate: str, side: str) -> Column:
+        limit = F.col(f"all_{rate}")[side]
+        for level in ("lang", "own"):
+            n = F.col(f"n_{level}")
+            limit = (n * F.col(f"{level}_{rate}")[side] + PRIOR * limit) / (n + PRIOR)
+        return limit.alias(side)
 
-    return every.select("lang", "source", *[chosen(r).alias(f"usual_{r}") for r in RATES])
+    return every.select("lang", "source", *[F.struct(blended(r, "low"), blended(r, "high")).alias(f"usual_{r}") for r in RATES])
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -107,7 +115,8 @@ def judged(docs: DataFrame) -> DataFrame:
 
     base_failed: fewer than 50 words, or more than half of them in repeats.
     kept: not failed, and every rate within the usual range of the row's
-    language and source. Null languages and sources are kinds of their own.
+    language and source. Null languages and sources are kinds of their own; a
+    pair whose documents all fail has no range. An empty table gives an empty result.
     """
     rates = {
         "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
