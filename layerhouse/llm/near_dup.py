@@ -12,14 +12,17 @@ A line repeated many times outweighs the rest of a text, but hardly changes its
 set. A text that repeats shingles so has a second signature, in which each of
 them weighs one: its slots agree with the probability that is verified.
 
-Work never grows with the square of a group:
+A large group makes few rows:
 
 1. Equal texts are one node.
 2. In each band bucket every text is compared with one leader, another one in
    each band, so a large group of near copies falls together at once.
 3. Only buckets that still hold texts of several groups are searched for
-   further links, by signature and in blocks of bounded size; pairs within a
-   group are skipped, and only probable links leave a task.
+   further links, in blocks of bounded size. Signatures rule out most pairs and
+   the rest are compared exactly where they stand. A task returns no more links
+   than it takes to connect its groups, so pages of one template, alike but not
+   enough to link, return none however many they are. Comparing them still takes
+   time that grows with their pairs in a bucket.
 """
 
 from __future__ import annotations
@@ -119,24 +122,44 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(left, right)], dtype="float64")
 
 
-def _across(least: float):
-    """Probable links between texts of different groups in one pair of blocks."""
+def _across(threshold: float):
+    """Links that connect texts of different groups in one pair of blocks."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         left, right = rows[rows["side"] == rows["low"]], rows[rows["side"] == rows["high"]]
         if len(left) and len(right) and rows["grp"].nunique() > 1:
+            number = {group: i for i, group in enumerate(rows["grp"].unique())}
+            own, groups = (np.array([number[g] for g in part["grp"]]) for part in (left, right))
             marks = np.stack([np.frombuffer(m, np.uint32) for m in right["marks"]])
-            groups, names = right["grp"].to_numpy(), right["content"].to_numpy()
-            for content, group, mark in zip(left["content"], left["grp"], left["marks"]):
-                others = np.flatnonzero(groups != group)
+            sets = [np.frombuffer(s, np.uint64) for s in right["shingles"]]
+            names = right["content"].to_numpy()
+            for i, (content, mark, packed) in enumerate(zip(left["content"], left["marks"], left["shingles"])):
+                others = np.flatnonzero(groups != own[i])
                 equal = (marks[others] == np.frombuffer(mark, np.uint32)).mean(axis=1)
-                found += [sorted((content, names[i])) for i in others[equal >= least]]
+                others = others[equal >= threshold - SLACK]
+                if not len(others):
+                    continue
+                alike = similar(np.frombuffer(packed, np.uint64), [sets[j] for j in others]) >= threshold
+                linked, first = np.unique(groups[others[alike]], return_index=True)
+                found += [sorted((content, names[j])) for j in others[alike][first]]
+                # Linked groups are one from now on.
+                groups[np.isin(groups, linked)] = own[i]
+                own[np.isin(own, linked)] = own[i]
         return pd.DataFrame(found, columns=["a", "b"])
 
     return run
 
 
+def similar(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Exact Jaccard index of a sorted set with each of the others."""
+    sizes = np.array([len(other) for other in others])
+    values = np.concatenate(others)
+    same = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+    both = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return both / (len(own) + sizes - both)
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_id, class_id, content, stands) for every row of ``docs``.
 
@@ -197,14 +220,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = BANDS,
     placed = stored(
         met.join(groups, "content", "left").select("bucket", "content", F.coalesce("grp", "content").alias("grp")), "placed"
     )
-    more = stored(verified(_missed(placed, texts, threshold - SLACK)), "more")
+    more = stored(_missed(placed, texts.join(sets, "content"), threshold), "more")
     if not more.isEmpty():
         groups = grouped(links.union(more))
     return _classes(signed, texts, groups)
 
 
-def _missed(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Probable links (a, b) between texts of one bucket but different groups.
+def _missed(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect the groups within each bucket.
 
     The texts outside the bucket's largest group are compared with one another
     and with that group. Both sides are dealt into blocks, so neither a large
@@ -226,13 +249,13 @@ def _missed(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     turn = F.xxhash64("content")
     dealt = (
         placed.join(unsettled, "bucket")
-        .join(texts.select("content", "marks"), "content")
+        .join(texts.select("content", "marks", "shingles"), "content")
         .withColumn("side", F.when(in_main, F.col("few") + F.pmod(turn, "many")).otherwise(F.pmod(turn, "few")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("few") - 1 + F.when(in_main, 0).otherwise(F.col("many")))))
-        .select("bucket", "content", "grp", "marks", "side",
+        .select("bucket", "content", "grp", "marks", "shingles", "side",
                 F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     )
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(_across(least), "a binary, b binary").distinct()
+    return dealt.groupBy("bucket", "low", "high").applyInPandas(_across(threshold), "a binary, b binary").distinct()
 
 
 def _classes(signed: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -255,8 +278,12 @@ def _classes(signed: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFram
 
 def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class of near-duplicates, that with the
-    smallest doc_id, and all its columns."""
+    smallest doc_id, and all its columns. Of rows that share id and text but
+    differ otherwise, that whose columns have the smallest hash stays. Null texts
+    count as empty; an empty table stays empty.
+    """
     kept = near_duplicates(docs, threshold).where("stands").select("doc_id", "content").distinct()
     # The row travels as one value, so that its columns may have any name.
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("md5"))
-    return rows.join(kept, F.expr("id <=> doc_id and md5 = content"), "left_semi").dropDuplicates(["md5"]).select("row.*")
+    rows = rows.join(kept, F.expr("id <=> doc_id and md5 = content"), "left_semi")
+    return rows.groupBy("md5").agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*")
