@@ -2,9 +2,11 @@
 
 Merges never cross white space, so a text's ids are those of its words in
 order. Spark counts the words; the most frequent ones, a fixed number, are
-encoded once and sent to every task. The others are grouped by word, encoded
-once each, and joined back to their documents, where every word's ids take its
-positions. Decoding joins ids with the vocabulary's pieces.
+encoded once and sent to every task as Arrow arrays. A document then becomes the
+numbers of its words, which takes half the space of its packed text; words that
+have no number are counted from the first one on. Those are grouped by word,
+encoded once each, and joined back to their documents, where every word's ids
+take its positions. Decoding joins ids with the vocabulary's pieces.
 
 Fits tokenizers that drop white space between words and have no decoder of
 their own, such as lower-casing BPE with word ends.
@@ -26,8 +28,8 @@ from tokenizers import Tokenizer
 
 from layerhouse.llm.texts import slices
 
-#: Words encoded up front; about 50 MB in a task's memory.
-FREQUENT = 2**18
+#: Words encoded up front; about 12 MB in a task's memory.
+FREQUENT = 2**19
 #: Distinct words that a task counts before it passes them on.
 HELD = 2**17
 #: str.split() also splits at these, which the tokenizers take for symbols.
@@ -60,66 +62,104 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
-def _encoded(model: str):
-    """Adds the ids of each word; equal words must stand together."""
+def _encoded(model: str, keep: bool = False):
+    """The ids of each word, instead of it or (``keep``) besides it; equal words
+    must stand together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
+        for batch in slices(batches, 2**14):
             words = batch["word"].to_pylist()
             distinct = list(dict.fromkeys(words))
             encodings = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
             ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(distinct, encodings)}
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([ids[w] for w in words], pa.binary())], [*batch.schema.names, "ids"])
+            others = [name for name in batch.schema.names if keep or name != "word"]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), pa.array([ids[w] for w in words], pa.binary())], [*others, "ids"])
 
     return run
 
 
-def _frequent_words(docs: DataFrame, model: str, limit: int) -> dict[str, bytes]:
+class Known:
+    """Frequent words, numbered from 0, and their ids one after another."""
+
+    def __init__(self, words: pa.Array, ids: list[bytes]):
+        self.words = words
+        self.ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        self.ids = np.frombuffer(b"".join(ids), "<u4")
+
+    def numbered(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[str]]]:
+        """For each text the numbers of its words, and its other distinct words,
+        which are numbered on from the last frequent one by first occurrence."""
+        split = [split_words(text) for text in texts]
+        flat = [word for words in split for word in words]
+        found = pc.fill_null(pc.index_in(pa.array(flat, pa.large_string()), value_set=self.words), -1).to_numpy().astype(np.int64)
+        start = 0
+        for words in split:
+            numbers = found[start : start + len(words)]
+            start += len(words)
+            rare: dict[str, int] = {}
+            missing = np.flatnonzero(numbers < 0)
+            numbers[missing] = [len(self.words) + rare.setdefault(words[i], len(rare)) for i in missing.tolist()]
+            yield numbers, list(rare)
+
+    def encoded(self, numbers: list[np.ndarray], rare: list[dict[int, bytes]]) -> list[bytes]:
+        """The ids of texts, from their numbers and the ids of their other words."""
+        first = np.cumsum([0, *map(len, rare)])
+        own = [ids[i] for ids in rare for i in range(len(ids))]
+        flat = np.concatenate([np.where(n >= len(self.words), n + base, n) for n, base in zip(numbers, first)])
+        ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) // 4 for x in own], dtype=np.int64))
+        ids = np.append(self.ids, np.frombuffer(b"".join(own), "<u4"))
+        sizes = ends[flat + 1] - ends[flat]
+        after = np.cumsum(sizes)
+        placed = ids[np.repeat(ends[flat] - after + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+        last = np.append(0, 4 * after)[np.cumsum([0, *map(len, numbers)])].tolist()
+        return [placed[i:j] for i, j in zip(last, last[1:])]
+
+
+def _frequent_words(docs: DataFrame, model: str, limit: int) -> Known:
     words = docs.select("text").mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = words.orderBy(F.desc("n"), "word").limit(limit).select("word")
-    table = top.repartition(16).mapInArrow(_encoded(model), "word string, ids binary").toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+    table = top.repartition(16).mapInArrow(_encoded(model, keep=True), "word string, ids binary").toArrow()
+    return Known(table["word"].combine_chunks().cast(pa.large_string()), table["ids"].to_pylist())
 
 
 def _rare_words(known):
-    """A row for each distinct word of a document that is not in ``known``."""
+    """A row for each distinct word of a document that is not frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = known.value
         for batch in slices(batches):
-            rows, words = [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                found = [word for word in set(split_words(text)) if word not in common]
-                rows += [row] * len(found)
-                words += found
-            yield pa.RecordBatch.from_arrays([batch["row_key"].take(pa.array(rows, pa.int64())), pa.array(words, pa.string())], ["row_key", "word"])
+            rare = [words for _, words in known.value.numbered(batch["text"].to_pylist())]
+            row = pa.array(np.repeat(np.arange(len(rare)), [len(words) for words in rare]))
+            place = pa.array([i for words in rare for i in range(len(words))], pa.int32())
+            words = pa.array([word for words in rare for word in words], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["row_key"].take(row), batch["mark"].take(row), place, words], ["row_key", "mark", "place", "word"])
 
     return run
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    for batch in slices(batches):
-        packed = [pack((text or "").encode("utf-8", "replace")) for text in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(packed, pa.binary())], ["doc_id", "row_key", "packed"])
+def _packed(known):
+    """Each document's numbers, byte by byte as the high ones repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in slices(batches):
+            numbers = [n.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for n, _ in known.value.numbered(batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], batch["mark"], pa.array(map(pack, numbers), pa.binary())], ["doc_id", "row_key", "mark", "packed"])
+
+    return run
 
 
 def _joined(known):
     """Puts the ids of each document's words at their positions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = known.value
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in slices(batches):
-            out = []
-            for packed, rare in zip(batch["packed"].to_pylist(), batch["rare"].to_pylist()):
-                own = {r["word"]: r["ids"] for r in rare or ()}
-                words = split_words(unpack(packed).decode())
-                out.append(b"".join([common[w] if w in common else own[w] for w in words]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
+            numbers = [np.frombuffer(unpack(p), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64) for p in batch["packed"].to_pylist()]
+            rare = [{r["place"]: r["ids"] for r in words or ()} for words in batch["rare"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(known.value.encoded(numbers, rare), pa.binary())], ["doc_id", "ids"])
 
     return run
 
@@ -131,23 +171,23 @@ def encode(docs: DataFrame, tokenizer_file: str, frequent: int = FREQUENT) -> Da
     ``frequent`` bounds the words held in memory and changes no result. Null
     and empty texts have no ids. Repeated and null doc_ids keep their rows.
     """
-    spark = docs.sparkSession
     model = _model(tokenizer_file)
-    # Texts that share a key only share a list of words, so any key is right.
+    # Rows of equal id and text have the same words, so they may share a key of 79 bits.
     named = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"), "text"
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), F.hash("text").cast("long").bitwiseAND(0x7FFF).cast("short").alias("mark"), "text"
     )
-    known = spark.sparkContext.broadcast(_frequent_words(named, model, frequent))
+    known = docs.sparkSession.sparkContext.broadcast(_frequent_words(named, model, frequent))
     rare = (
-        named.mapInArrow(_rare_words(known), "row_key long, word string")
+        named.select("row_key", "mark", "text")
+        .mapInArrow(_rare_words(known), "row_key long, mark short, place int, word string")
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(_encoded(model), "row_key long, word string, ids binary")
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct("word", "ids")).alias("rare"))
+        .mapInArrow(_encoded(model), "row_key long, mark short, place int, ids binary")
+        .groupBy("row_key", "mark")
+        .agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
     )
-    packed = named.mapInArrow(_packed, "doc_id long, row_key long, packed binary")
-    return packed.join(rare, "row_key", "left").select("doc_id", "packed", "rare").mapInArrow(_joined(known), "doc_id long, ids binary")
+    packed = named.mapInArrow(_packed(known), "doc_id long, row_key long, mark short, packed binary")
+    return packed.join(rare, ["row_key", "mark"], "left").select("doc_id", "packed", "rare").mapInArrow(_joined(known), "doc_id long, ids binary")
 
 
 def _model(tokenizer_file: str) -> str:
