@@ -14,9 +14,11 @@ their own, such as lower-casing BPE with word ends.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +64,23 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(model: str) -> Tokenizer:
+    """One for all tasks of a process. A task has one core, and every further
+    thread would keep memory of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encoded(model: str, keep: bool = False):
     """The ids of each word, instead of it or (``keep``) besides it; equal words
     must stand together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(model)
         for batch in slices(batches, 2**14):
             words = batch["word"].to_pylist()
             distinct = list(dict.fromkeys(words))
