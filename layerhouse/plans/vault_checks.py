@@ -36,7 +36,8 @@ def point_in_time(hub_user: DataFrame, sat_user: DataFrame, first: int, last: in
     first_snapshot = F.year("load_date") + F.when(
         F.col("load_date") > _jan1(F.year("load_date")), 1
     ).otherwise(0)
-    grid = hub_user.select(
+    # A sequence would count downwards for keys that were loaded after the last snapshot.
+    grid = hub_user.where(first_snapshot <= last).select(
         "user_pk",
         F.explode(F.sequence(F.greatest(F.lit(first), first_snapshot), F.lit(last))).alias(
             "snapshot_year"

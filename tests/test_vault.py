@@ -79,6 +79,12 @@ def test_satellite_views_follow_the_model(loaded, stage):
     assert_rows(vault_checks.point_in_time(vault.vault_table(loaded, "dds_hub_user"), sat_user, 2018, 2023), want)
 
 
+def test_keys_loaded_after_the_last_snapshot_have_none(spark):
+    hub = spark.createDataFrame([("a", dt.datetime(2023, 1, 1)), ("b", dt.datetime(2025, 1, 1))], "user_pk string, load_date timestamp_ntz")
+    got = vault_checks.point_in_time(hub, hub, 2022, 2023).collect()
+    assert [(r["user_pk"], r["snapshot_year"]) for r in got] == [("a", 2023)]
+
+
 def test_orphans_and_collisions_are_reported(spark, loaded, duck, sf_dir, tmp_path_factory):
     assert vault_checks.orphans(loaded).count() == 0
     assert_matches_sql(jobs.vault_hash_collisions(spark, sf_dir), duck, vault_sql.VAULT_HASH_COLLISIONS_SQL)
