@@ -36,13 +36,35 @@ SMOOTHING = 5.0
 #: Columns with the pages of each language that share a value with a page.
 EVIDENCE = ("of_host", "of_domain", "of_declared", "of_suffix")
 
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|nav|head)\b.*?</\1\s*>")
-TAG = re.compile(r"(?s)<[^>]*>")
+#: Beginnings of what a reader of the page does not see, and the end of each.
+HIDDEN = re.compile(r"<!--|<(script|style|nav|head)\b", re.I | re.A)
+HIDDEN_END = {"": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I | re.A) for name in ("script", "style", "nav", "head")}
+TAG = re.compile(r"<[^>]*>")
+#: Numbers of characters: zeros in front, and numbers beyond any character.
+ZEROS = re.compile(r"&#0+(?=[0-9])")
+NO_CHARACTER = re.compile(r"&#[0-9]{8,};?")
 
 
 def visible_text(page: str | None) -> str:
-    """The text of a page without markup, scripts, styles and menus."""
-    return html.unescape(TAG.sub(" ", HIDDEN.sub(" ", page or "")))
+    """The text of a page without markup, scripts, styles and menus.
+
+    What is opened and never closed stays as text. Its end is looked for once, so
+    the work follows the length of the page.
+    """
+    page = page or ""
+    parts, shown, at, unclosed = [], 0, 0, set()
+    while opening := HIDDEN.search(page, at):
+        name, at = (opening[1] or "").lower(), opening.end()
+        closing = None if name in unclosed else HIDDEN_END[name].search(page, at)
+        if closing:
+            parts.append(page[shown : opening.start()])
+            shown = at = closing.end()
+        else:
+            unclosed.add(name)
+    text = " ".join([*parts, page[shown:]])
+    last = text.rfind(">") + 1
+    text = TAG.sub(" ", text[:last]) + text[last:]
+    return html.unescape(NO_CHARACTER.sub("\ufffd", ZEROS.sub("&#", text)))
 
 
 def triples(text: str | None) -> np.ndarray:

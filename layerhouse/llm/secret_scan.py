@@ -10,7 +10,7 @@ consist of pieces that the identifiers or the text before them already have.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -23,9 +23,11 @@ from layerhouse.llm.texts import slices
 
 #: Identifier pieces in the dictionary.
 PIECES = 8192
-#: Characters of text before a string that count as its surroundings, and how
-#: far after a sensitive word, or after a new string near one, a string may begin.
+#: Characters of text before a string that count as its surroundings, and how many
+#: may lie between a string and a sensitive word, or a new string before it.
 BEFORE, NEAR = 240, 60
+#: Shorter strings are not measured: their compressed sizes say too little.
+SHORTEST = 16
 #: Marginal compressed bytes a character from which on a string is new.
 NOVEL = 0.7
 
@@ -35,7 +37,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE = re.compile(r"passw|pwd|passphrase|secret|token|api[ _-]?key|private[ _-]?key|credential|authorization|bearer", re.I | re.A)
 #: Parts of the words above, one of which each of them holds.
 HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "authorization", "bearer")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~-]{{{SHORTEST},}}")
 KINDS = ("assign", "access", "hex", "novel")
 SPANS = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 
@@ -80,20 +82,29 @@ def new_spans(text: str, spans: list[tuple[int, int, int]], novelty: Novelty) ->
 
     What is near a new string counts as near the word, so a key of many lines is
     followed to its end. New strings do not explain others: each copy is found.
+    A string that holds a sensitive word may also be new from that word on. Each
+    string is measured twice at most, so the work follows the length of the text.
     """
-    found, new = {}, set()
-    before, upto = "", 0
-    for word in SENSITIVE.finditer(text):
-        at, reach = word.end(), word.end() + NEAR
-        while (string := CANDIDATE.search(text, at)) and string.start() <= reach:
-            start, at = string.span()
-            if start in found:
-                continue
-            found[start] = string[0]
-            around = (before + text[max(upto, start - BEFORE) : start])[-BEFORE:]
-            if string[0] in new or novelty(around, string[0]) >= NOVEL:
-                new.add(string[0])
-                before, upto, reach = around, at, at + NEAR
+    words = [word.span() for word in SENSITIVE.finditer(text)]
+    word_starts, word_ends = [a for a, _ in words], [b for _, b in words]
+    found, new = [], set()
+    before, upto, reach = "", 0, -1
+    for string in CANDIDATE.finditer(text) if words else ():
+        start, end = string.span()
+        earlier, later = bisect_right(word_ends, start), bisect_left(word_starts, end)
+        near = start <= reach or (earlier > 0 and start - word_ends[earlier - 1] <= NEAR)
+        near = near or (later < len(words) and word_starts[later] - end <= NEAR)
+        tries = [start] if near else []
+        inner = bisect_right(word_ends, end)
+        if inner > earlier and end - word_ends[inner - 1] >= SHORTEST:
+            tries.append(word_ends[inner - 1])
+        for at in tries:
+            around = (before + text[max(upto, at - BEFORE) : at])[-BEFORE:]
+            if text[at:end] in new or novelty(around, text[at:end]) >= NOVEL:
+                new.add(text[at:end])
+                found.append((at, end))
+                before, upto, reach = around, end, end + NEAR
+                break
     known = sorted((a, b) for a, _, b in spans)
     starts, ends = [a for a, _ in known], list(accumulate((b for _, b in known), max))
 
@@ -101,8 +112,7 @@ def new_spans(text: str, spans: list[tuple[int, int, int]], novelty: Novelty) ->
         earlier = bisect_left(starts, end)
         return not earlier or ends[earlier - 1] <= start
 
-    placed = ((start, start + len(string)) for start, string in found.items() if string in new)
-    return [(start, 3, end) for start, end in placed if free(start, end)]
+    return [(start, 3, end) for start, end in found if free(start, end)]
 
 
 def _scanned(pieces: list[str]):
@@ -128,8 +138,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     secret in its whole text, in characters, by start and then by kind.
 
     Kinds are assign (a password, secret, token or key with its value), access
-    (a cloud access key), hex (24 hex digits or more) and novel. Null and empty
-    texts have no spans; repeated and null ids keep their rows.
+    (a cloud access key), hex (24 hex digits or more) and novel (a new string of 16
+    characters or more, at most 60 from a sensitive word). Null and empty texts have
+    no spans, an empty table gives an empty result, and repeated and null ids keep
+    their rows.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(_scanned(identifier_pieces(rows)), SPANS)
