@@ -29,9 +29,9 @@ from layerhouse.session import stored
 TOPICS = 8
 #: Word hashes fall into so many features, from which topics are clustered.
 WORD_BINS = 32
-#: Fitting ends when every class is this close to its target, as a part of it,
-#: and warns if it is not after so many rounds.
-CLOSE, ROUNDS = 1e-4, 200
+#: Fitting ends when every class is this close to its target, as a part of it. It
+#: warns if targets contradict each other, so that ten rounds gain under 1%.
+CLOSE, PATIENCE = 1e-4, 10
 
 
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,16 +189,19 @@ def raked(cells: DataFrame, power: float, keep: float) -> tuple[DataFrame, list[
     tokens = summed(wanted, "n")
     matrix = np.ones_like(tokens)
     by_lang, by_topic = (targets(tokens.sum(axis=axis), power, keep) for axis in (1, 0))
-    for _ in range(ROUNDS):
+    errors: list[float] = []
+    while True:
         now = summed(solved(matrix), "given")
         off = [np.abs(now.sum(axis=axis) - target) / np.maximum(target, 1) for axis, target in ((1, by_lang), (0, by_topic))]
-        if max(map(np.max, off)) < CLOSE:
+        errors.append(float(max(map(np.max, off))))
+        if errors[-1] < CLOSE:
+            break
+        if len(errors) > PATIENCE and not errors[-1] <= 0.99 * errors[-1 - PATIENCE]:
+            warnings.warn(f"Shares of the mixture miss their targets by up to {errors[-1]:.1%}", stacklevel=2)
             break
         change = (by_lang / np.maximum(now.sum(axis=1), 1e-300))[:, None]
         change = change * (by_topic / np.maximum((now * change).sum(axis=0), 1e-300))[None, :]
         matrix = np.where(tokens > 0, matrix * change, 1.0)
-    else:
-        warnings.warn(f"Shares of the mixture miss their targets by up to {max(map(np.max, off)):.1%}", stacklevel=2)
     return stored(solved(matrix).select("source", "factor"), "source_factors"), langs, matrix
 
 
