@@ -158,12 +158,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
         .applyInPandas(_indexed, "block int, ids binary, width int, postings binary, impacts binary, ends binary"),
         "impact_index",
     )
-    sent = (
+    # Stored before they meet the blocks: a join then knows their true size, and
+    # no copy for each block is held or sent as a whole.
+    sent = stored(
         asked.withColumn("batch", F.pmod(F.xxhash64("vec_id", "codes"), F.lit(batches)).cast("int"))
         .groupBy("batch")
-        .applyInPandas(_batched, "batch int, query_ids binary, queries binary")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .applyInPandas(_batched, "batch int, query_ids binary, queries binary"),
+        "query_batches",
     )
-    found = index.repartition(blocks, "block").join(sent, "block").mapInArrow(_searched(k), "query_id long, vec_id long, score long")
+    found = index.repartition(blocks, "block").crossJoin(sent).mapInArrow(_searched(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
