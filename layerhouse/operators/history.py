@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerhouse.functions.parse import hour_start, seconds_between
+from layerhouse.session import stored
 
 
 def change_versions(
@@ -62,6 +63,10 @@ def sessions(
     prev = F.lag(ts).over(in_bucket)
     gap_break = seconds_between(prev, ts) > gap_seconds
     marked = ev.withColumn("_break_at", F.when(prev.isNotNull() & gap_break, F.col(ts)))
+    #    The last break at or before each event (a range frame, so events at the
+    #    same instant agree). Stored, so that events are prepared and sorted once.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = stored(marked.withColumn("_inner", F.max("_break_at").over(running)), "session_events")
     # 2. One summary row per (key, bucket): first and last event, last inner break.
     summary = marked.groupBy(key, "_bucket").agg(
         F.min(ts).alias("_first"),
@@ -82,13 +87,9 @@ def sessions(
     summary = summary.withColumn("_carry_in", F.coalesce(F.col("_opens_at"), carry)).select(
         key, "_bucket", "_carry_in"
     )
-    # 4. Each event's session start: the last inner break at or before it
-    #    (a range frame, so events at the same instant agree), else the
-    #    session carried into its bucket.
-    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    with_start = marked.withColumn("_inner", F.max("_break_at").over(running)).join(
-        summary, [key, "_bucket"]
-    )
+    # 4. Each event's session start: the last inner break at or before it, else
+    #    the session carried into its bucket.
+    with_start = marked.join(summary, [key, "_bucket"])
     with_start = with_start.withColumn("session_start", F.coalesce("_inner", "_carry_in"))
     aggs = [F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("records")]
     aggs += [m.alias(name) for name, m in measures.items()]
