@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerhouse.functions.parse import label
+from layerhouse.session import stored
 
 # Robust z-score above which a day is flagged (Iglewicz and Hoaglin, 1993).
 ROBUST_Z = 3.5
@@ -123,8 +124,10 @@ def churn_features(profile: DataFrame) -> DataFrame:
 
     ``profile`` is the (user_id, year, charges, billed_total, payments,
     paid_total, traffic_records, bytes_received_total, issues_closed) table;
-    a user is active in a year with a charge or a traffic record.
+    a user is active in a year with a charge or a traffic record. It is computed
+    once and stored, as the labels and every pass of the fitting read it.
     """
+    profile = stored(profile, "year_profiles")
     active = profile.where((F.col("charges") > 0) | (F.col("traffic_records") > 0))
     nxt = active.select(
         "user_id", (F.col("year") - 1).alias("year"), F.lit(True).alias("_active_next")
