@@ -107,7 +107,11 @@ PROFILE_FEATURES = ["log_bytes", "log_records", "devices", "night_share"]
 
 
 def segment(profiles: DataFrame, features: list[str] = PROFILE_FEATURES, k: int = SEGMENTS) -> DataFrame:
-    """K-means segment of each profile row on standardised features."""
+    """K-means segment of each profile row on standardised features.
+
+    The profiles are computed once and stored, as fitting reads them many times.
+    """
+    profiles = stored(profiles, "profiles")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="_raw"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from layerhouse import jobs
-from layerhouse.plans import lake, vault
+from layerhouse.plans import lake, predictive, vault
 from tests.compare import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -21,6 +23,20 @@ def test_satellite_rule_uses_semi_and_anti_joins(spark, sf_dir, scratch_dir):
     assert "LeftSemi" in plan and "LeftAnti" in plan
 
 
+def test_satellite_rule_moves_whole_rows_once(spark, sf_dir, scratch_dir):
+    wh = vault.vault_warehouse(spark, scratch_dir)
+    vault.load_stage_year(wh, sf_dir, 2018)
+    vault.load_satellite(wh, vault.SAT_PAYMENT, 2018)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)
+    try:
+        plan = plan_text(vault.satellite_delta(wh.read(vault.STAGE), wh.read(vault.SAT_PAYMENT.table), vault.SAT_PAYMENT, 2019))
+    finally:
+        spark.conf.unset(threshold)
+    moved = [part.split("Arguments")[0] for part in re.split(r"\n\(\d+\) Exchange", plan)[1:]]
+    assert sum("pay_doc_num" in part for part in moved) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -53,6 +69,15 @@ def test_feed_scan_reads_only_needed_columns(spark, sf_dir):
     assert "device_ip_addr" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_fitting_reads_stored_profiles(spark, sf_dir):
+    for features in (
+        predictive.churn_features(jobs.user_year_profile(spark, sf_dir)),
+        predictive.segment(predictive.usage_profiles(lake.typed_feed(spark, sf_dir, "traffic"))),
+        jobs.traffic_sessions(spark, sf_dir),
+    ):
+        assert "stg_traffic" not in " ".join(features.inputFiles())
+
+
 def test_sessions_never_window_by_user_alone_over_events(spark, sf_dir):
     plan = plan_text(jobs.traffic_sessions(spark, sf_dir))
     # The event-level window is partitioned by user and hour bucket.
