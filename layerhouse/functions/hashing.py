@@ -42,6 +42,16 @@ def hash_of(*parts: Column | tuple[Column, object]) -> Column:
     return F.md5(F.concat_ws(SEPARATOR, *texts))
 
 
+def packed(*hashes: str) -> dict[str, Column]:
+    """Hash columns as 16 bytes instead of 32 digits, for joins and grouping."""
+    return {name: F.unhex(name) for name in hashes}
+
+
+def unpacked(*hashes: str) -> dict[str, Column]:
+    """The digits of packed hash columns."""
+    return {name: F.lower(F.hex(name)) for name in hashes}
+
+
 def business_key(c: Column) -> Column:
     """A business key as trimmed text; empty counts as NULL."""
     return blank_to_null(c.cast("string"))
