@@ -31,6 +31,9 @@ from pyspark.sql.utils import AnalysisException
 
 from layerhouse.session import stored
 
+#: Hash keys are half the size with an entropy coder, which Spark's default lacks.
+COMPRESSION = "zstd"
+
 
 class Warehouse:
     """Tables under one root folder (a shared file system or object store)."""
@@ -90,28 +93,38 @@ class Warehouse:
         (
             df.select(*self._data_columns(name))
             .write.mode("overwrite")
+            .option("compression", COMPRESSION)
             .parquet(f"{self.path(name)}/{part}={int(value)}")
         )
 
-    def overwrite_partitions(self, df: DataFrame, name: str, values: Iterable[int]) -> list[int]:
+    def _files(self, name: str) -> dict[str, str]:
+        """The partition folder of each file of a table."""
+        return {file: urlsplit(file).path.split("/")[-2] for file in self.read(name).inputFiles()}
+
+    def overwrite_partitions(self, df: DataFrame, name: str, values: Iterable[int], clustered: bool = False) -> list[int]:
         """Replace the given partitions in one pass; returns those that got rows.
 
         ``df`` must hold only rows of the given partitions. Partitions that get
-        no rows are emptied, as a static overwrite would. The rows are computed
-        once and stored; they are then dealt by partition, so that each gets
-        few files, and a large one is split.
+        no rows are emptied, as a static overwrite would. The rows are dealt by
+        partition, so that each gets few files, and a large one is split. Rows
+        that are read partition by partition already (``clustered``) are
+        written as they come. ``df`` may read the table itself, as its files
+        are replaced only when all new ones are written.
         """
         part = self._partition[name]
         values = sorted({int(v) for v in values})
-        rows = stored(df.select(*[f.name for f in self._schemas[name].fields]), f"new-{name}")
-        present = {r[0] for r in rows.where(F.col(part).isin(*values)).select(part).distinct().collect()}
+        rows = df.select(*[f.name for f in self._schemas[name].fields])
+        before = self._files(name)
         (
-            rows.hint("rebalance", part)
+            (rows if clustered else rows.hint("rebalance", part))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", COMPRESSION)
             .partitionBy(part)
             .parquet(self.path(name))
         )
+        written = {folder for file, folder in self._files(name).items() if file not in before}
+        present = {v for v in values if f"{part}={v}" in written}
         empty = self.spark.createDataFrame([], self._schemas[name])
         for v in values:
             if v not in present:
@@ -120,7 +133,7 @@ class Warehouse:
 
     def append(self, df: DataFrame, name: str) -> None:
         cols = [f.name for f in self._schemas[name].fields]
-        writer = df.select(*cols).write.mode("append")
+        writer = df.select(*cols).write.mode("append").option("compression", COMPRESSION)
         part = self._partition[name]
         if part is not None:
             writer = writer.partitionBy(part)
@@ -128,7 +141,7 @@ class Warehouse:
 
     def replace(self, df: DataFrame, name: str) -> None:
         cols = [f.name for f in self._schemas[name].fields]
-        writer = df.select(*cols).write.mode("overwrite")
+        writer = df.select(*cols).write.mode("overwrite").option("compression", COMPRESSION)
         part = self._partition[name]
         if part is not None:
             writer = writer.partitionBy(part)
@@ -155,8 +168,8 @@ class Warehouse:
     def _delete(self, name: str, hit: DataFrame, kept: DataFrame) -> None:
         """Write ``kept`` in place of the partitions that hold rows of ``hit``.
 
-        The kept rows are stored before anything is replaced, so the write does
-        not read what it replaces.
+        A whole table is replaced from a stored copy of the kept rows, so that the
+        write does not read what it replaces.
         """
         part = self._partition[name]
         touched = [r[0] for r in hit.select(part or F.lit(None)).distinct().collect()]

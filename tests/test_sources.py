@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
 from layerhouse import schemas
 from layerhouse.plans import lake
+from layerhouse.session import shared_dir
 from layerhouse.sources.staging import read_staging
 from layerhouse.sources.warehouse import Warehouse
 
@@ -47,3 +49,16 @@ def test_overwrite_partitions_empties_requested_years_without_rows(spark, scratc
     )
     assert got == [2019]
     assert [tuple(r) for r in wh.read("t").collect()] == [(2, 9, 9, 9.0, 2019, 2019)]
+
+
+def test_overwrite_partitions_writes_rows_once(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.declare("t", schemas.DM_TRAFFIC, "year")
+    before = set(os.listdir(urlsplit(shared_dir(spark)).path))
+    rows = spark.createDataFrame([(1, 5, 1, 3.0, y, y) for y in (2019, 2020)], schemas.DM_TRAFFIC)
+    assert wh.overwrite_partitions(rows, "t", [2019, 2020, 2021]) == [2019, 2020]
+    # No copy is left beside the table.
+    assert set(os.listdir(urlsplit(shared_dir(spark)).path)) == before
+    # A table can be replaced by what is read from it.
+    assert wh.overwrite_partitions(wh.read("t").where("year = 2020"), "t", [2019, 2020]) == [2020]
+    assert [r.year for r in wh.read("t").collect()] == [2020]
