@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from layerhouse import schemas
-from layerhouse.functions.hashing import business_key, hash_of
+from layerhouse.functions.hashing import business_key, hash_of, packed
 from layerhouse.functions.parse import in_year, in_years
 from layerhouse.plans import lake, vault
 from layerhouse.sources.warehouse import Warehouse
@@ -76,12 +76,14 @@ def stage_from_vault(wh: Warehouse, year: int) -> DataFrame:
         vault.vault_table(wh, vault.SAT_PAYMENT.table)
         .where(in_year(F.col("effective_date"), year))
         .select("pay_pk", "pay_doc_num", "pay_date", "sum")
+        .withColumns(packed("pay_pk"))
         .distinct()
     )
     link = vault.vault_table(wh, vault.LINK.table).select("pay_pk", *vault.LINK.hub_pks)
+    link = link.withColumns(packed(*link.columns))
     flat = sat.join(link, "pay_pk")
     for h in vault.HUBS:
-        hub = vault.vault_table(wh, h.table).select(h.pk, h.key)
+        hub = vault.vault_table(wh, h.table).select(h.pk, h.key).withColumns(packed(h.pk))
         flat = flat.join(hub, h.pk)
     return flat.select(*[f.name for f in WORK_SCHEMA.fields])
 
