@@ -221,3 +221,21 @@ def test_keys_are_loaded_after_their_satellite(spark, sf_dir, tmp_path):
     vault.backfill(wh, sf_dir, 2018, satellites=(vault.SAT_USER,), keys=())
     vault.backfill(wh, sf_dir, 2018, satellites=(vault.SAT_USER,))
     assert not any(wh.read(table).isEmpty() for table in vault.KEY_TABLES)
+
+
+@pytest.mark.parametrize("case", sorted(HISTORIES))
+def test_all_runs_at_once_follow_the_histories(spark, case):
+    rows, cumulative, _ = HISTORIES[case]
+    schema = "user_pk string, user_hashdiff string, phone string, effective_date timestamp_ntz, load_date timestamp_ntz, record_source string"
+    stage = spark.createDataFrame([("0a", f"0{v}", v, dt.datetime(y, 6, 1), dt.datetime(y, 1, 1), "src") for v, y in rows], schema)
+    got = vault.satellite_runs(stage, vault.SAT_USER, [2018, 2019, 2020]).select("phone", "load_date", F.explode("runs")).collect()
+    assert sorted(f"{r['phone']}{r['load_date'].year % 100}" for r in got) == sorted(cumulative)
+
+
+def test_a_first_backfill_compares_no_run_with_the_satellite(spark, sf_dir, tmp_path, monkeypatch):
+    """Each comparison would shuffle all rows so far and the satellite again."""
+    compared = []
+    monkeypatch.setattr(vault, "satellite_delta", lambda *args: compared.append(args))
+    wh = vault.vault_warehouse(spark, str(tmp_path))
+    vault.backfill(wh, sf_dir, 2020, satellites=(vault.SAT_PAYMENT,), keys=())
+    assert not compared and wh.read(vault.SAT_PAYMENT.table).count() > 0
