@@ -43,8 +43,10 @@ def hash_of(*parts: Column | tuple[Column, object]) -> Column:
 
 
 def packed(*hashes: str) -> dict[str, Column]:
-    """Hash columns as 16 bytes instead of 32 digits, for joins and grouping."""
-    return {name: F.unhex(name) for name in hashes}
+    """Hash columns as 16 bytes instead of 32 digits, for joins and grouping.
+
+    Keys that are no hexadecimal number stand as their own bytes."""
+    return {name: F.coalesce(F.unhex(name), F.encode(name, "UTF-8")) for name in hashes}
 
 
 def unpacked(*hashes: str) -> dict[str, Column]:

@@ -37,6 +37,15 @@ def test_satellite_rule_moves_whole_rows_once(spark, sf_dir, scratch_dir):
     assert sum("pay_doc_num" in part for part in moved) == 1
 
 
+def test_first_keys_are_compared_with_nothing(spark, sf_dir, scratch_dir):
+    wh = vault.vault_warehouse(spark, scratch_dir)
+    vault.load_stage_year(wh, sf_dir, 2018)
+    new = lambda: plan_text(vault._new_keys(wh, wh.read(vault.STAGE), vault.LINK.table, vault.LINK.pk, [vault.LINK.pk, *vault.LINK.hub_pks]))
+    assert "LeftAnti" not in new()
+    vault.load_link(wh, 2018, 2018)
+    assert "LeftAnti" in new()
+
+
 @pytest.mark.parametrize(
     "job",
     [
