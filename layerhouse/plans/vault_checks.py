@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.functions.hashing import packed, unpacked
 from layerhouse.operators.latest import latest_rows
 from layerhouse.plans import vault
 from layerhouse.sources.warehouse import Warehouse
@@ -59,21 +60,25 @@ def orphans(wh: Warehouse) -> DataFrame:
     checks = []
     hub_by_pk = {h.pk: h for h in vault.HUBS}
     for col in vault.LINK.hub_pks:
-        parent = vault.vault_table(wh, hub_by_pk[col].table).select(F.col(col).alias("_parent"))
+        parent = vault.vault_table(wh, hub_by_pk[col].table).select(F.col(col))
         checks.append(("link_payment", col, link, parent))
-    hub_user = vault.vault_table(wh, "dds_hub_user").select(F.col("user_pk").alias("_parent"))
+    hub_user = vault.vault_table(wh, "dds_hub_user").select(F.col("user_pk"))
     checks.append(("sat_user_info", "user_pk", vault.vault_table(wh, "dds_sat_user_info"), hub_user))
-    link_pk = link.select(F.col("pay_pk").alias("_parent"))
+    link_pk = link.select(F.col("pay_pk"))
     checks.append(
         ("sat_link_payment", "pay_pk", vault.vault_table(wh, "dds_sat_link_payment"), link_pk)
     )
     out = None
     for child_table, col, child, parent in checks:
+        # Counted first, so that a key that many rows share is compared once.
         missing = (
             child.where(F.col(col).isNotNull())
-            .join(parent, F.col(col) == F.col("_parent"), "left_anti")
-            .groupBy(F.col(col).alias("pk"))
+            .select(F.col(col).alias("pk"))
+            .withColumns(packed("pk"))
+            .groupBy("pk")
             .agg(F.count(F.lit(1)).alias("rows"))
+            .join(parent.toDF("pk").withColumns(packed("pk")), "pk", "left_anti")
+            .withColumns(unpacked("pk"))
             .select(F.lit(child_table).alias("child_table"), F.lit(col).alias("column_name"), "pk", "rows")
         )
         out = missing if out is None else out.unionByName(missing)

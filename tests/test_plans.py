@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerhouse import jobs
-from layerhouse.plans import lake, predictive, vault
+from layerhouse.plans import lake, predictive, vault, vault_checks
 from tests.compare import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -46,6 +46,19 @@ def test_first_keys_are_compared_with_nothing(spark, sf_dir, scratch_dir):
     assert "LeftAnti" in new()
 
 
+def test_orphans_are_counted_before_keys_are_shuffled(spark, sf_dir, scratch_dir):
+    wh = vault.vault_warehouse(spark, scratch_dir)
+    vault.run_year(wh, sf_dir, 2018)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)
+    try:
+        plan = plan_text(vault_checks.orphans(wh))
+    finally:
+        spark.conf.unset(threshold)
+    moved = [part.split("Arguments")[0] for part in re.split(r"\n\(\d+\) Exchange", plan)[1:]]
+    assert sum("count" in part for part in moved) == 6
+
+
 @pytest.mark.parametrize(
     "job",
     [
