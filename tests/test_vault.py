@@ -239,3 +239,8 @@ def test_a_first_backfill_compares_no_run_with_the_satellite(spark, sf_dir, tmp_
     wh = vault.vault_warehouse(spark, str(tmp_path))
     vault.backfill(wh, sf_dir, 2020, satellites=(vault.SAT_PAYMENT,), keys=())
     assert not compared and wh.read(vault.SAT_PAYMENT.table).count() > 0
+
+
+def test_runs_of_a_satellite_shuffle_its_rows_once(spark, loaded, capsys):
+    vault.satellite_runs(loaded.read(vault.STAGE), vault.SAT_PAYMENT, [2018, 2019, 2020]).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
