@@ -244,3 +244,12 @@ def test_a_first_backfill_compares_no_run_with_the_satellite(spark, sf_dir, tmp_
 def test_runs_of_a_satellite_shuffle_its_rows_once(spark, loaded, capsys):
     vault.satellite_runs(loaded.read(vault.STAGE), vault.SAT_PAYMENT, [2018, 2019, 2020]).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_a_year_after_a_first_backfill_is_not_compared_with_the_satellites(spark, sf_dir, loaded, tmp_path, monkeypatch):
+    monkeypatch.setattr(vault, "satellite_delta", None)
+    got = {r["table_name"]: r["rows_added"] for r in jobs.vault_load_year(spark, sf_dir, year=2023, warehouse_dir=str(tmp_path)).collect()}
+    assert got == {r["table_name"]: r["rows_added"] for r in vault.rows_added(loaded, 2023, 2023).collect()}
+    wh = vault.vault_warehouse(spark, str(tmp_path))
+    for table in vault.VAULT_TABLES:
+        assert_rows(vault.vault_table(wh, table), [tuple(r) for r in vault.vault_table(loaded, table).collect()])
