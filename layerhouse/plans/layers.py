@@ -22,7 +22,7 @@ everything loaded so far.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -83,6 +83,8 @@ class LoadContext:
     warehouse: Warehouse
     #: The year that the run's stage step loaded last; undated steps follow it.
     staged_year: int | None = None
+    #: Satellite rows of first runs, by table, if they were worked out at once.
+    known: dict[str, DataFrame] = field(default_factory=dict)
 
 
 StepJob = Callable[[LoadContext, "int | None", bool], None]
@@ -98,7 +100,7 @@ def _ods_payment(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
 
 def _stage(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
     wh, ctx.staged_year = ctx.warehouse, run_year
-    rows = vault.hash_payments(wh.read("ods_payment").where(F.col("year") == run_year))
+    rows = vault.hash_payments(vault.by_user(wh.read("ods_payment").where(F.col("year") == run_year)))
     if clear:
         wh.overwrite_partition(rows, vault.STAGE, run_year)
     else:
@@ -129,7 +131,7 @@ def _satellite(sat: vault.Satellite) -> StepJob:
     def job(ctx: LoadContext, run_year: int | None, clear: bool) -> None:
         if clear:
             ctx.warehouse.clear(sat.table)
-        vault.load_satellite(ctx.warehouse, sat, run_year)
+        vault.load_satellite(ctx.warehouse, sat, run_year, known=ctx.known.get(sat.table))
 
     return job
 
@@ -259,3 +261,37 @@ def warehouse_load(ctx: LoadContext, plan, run_year: int) -> list[dict]:
         dated = run_year if layer in DATED_LAYERS else None
         done.extend(load_layer(ctx, rows, layer, dated))
     return done
+
+
+def _first_satellite_runs(ctx: LoadContext, rows: list, first: int, last: int) -> dict[str, DataFrame]:
+    """The satellites' rows of the runs ``first..last``, where these follow from
+    the feed alone: the warehouse is empty, and the plan stages payments before
+    it appends to a satellite. Other satellites compare each run with what they hold."""
+    wh = ctx.warehouse
+
+    def steps(*names: str) -> list[tuple[str, str]]:
+        return [(r["layer"], r["tbl_name"]) for r in rows if r["tbl_name"] in names and r["layer"] in LAYER_ORDER]
+
+    staged = steps("ods_payment", vault.STAGE) == [("ods", "ods_payment"), ("ods", vault.STAGE)]
+    if last == first or not staged or not wh.read("ods_payment").isEmpty() or not wh.read(vault.STAGE).isEmpty():
+        return {}
+    stage = vault.hash_payments(lake.typed_years(ctx.spark, ctx.source_dir, "payment", first, last))
+    appended = {r["tbl_name"] for r in rows if r["action"] == "fill"}
+    return {
+        s.table: vault.first_runs(stage, s, list(range(first, last + 1)))
+        for s in vault.SATELLITES
+        if steps(s.table) == [("satellite", s.table)] and s.table in appended and not vault.finished_runs(wh, s.table)
+    }
+
+
+def warehouse_load_years(ctx: LoadContext, plan, first: int, last: int) -> None:
+    """The runs of every layer for ``first..last``, year by year.
+
+    In an empty warehouse the satellites' rows of all these runs are worked out
+    once, as each run would compare all payments so far with the satellites.
+    """
+    rows = plan if isinstance(plan, list) else plan_rows(plan)
+    ctx.known = _first_satellite_runs(ctx, rows, first, last)
+    for year in range(first, last + 1):
+        warehouse_load(ctx, rows, year)
+    ctx.known = {}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerhouse import jobs
-from layerhouse.plans import layers, mart, mart_sql
+from layerhouse.plans import layers, mart, mart_sql, vault
 from layerhouse.plans.mart_sql import _payments
 from layerhouse.schemas import META_TABLES
 from tests.compare import assert_matches_sql
@@ -53,6 +53,16 @@ def test_warehouse_load_year_job(spark, sf_dir, duck, scratch_dir):
     assert_matches_sql(df, duck, sql)
 
 
+def test_first_runs_are_not_compared_with_the_satellites(warehouse, spark, sf_dir, tmp_path, monkeypatch):
+    """They add the rows that runs one by one add."""
+    monkeypatch.setattr(vault, "satellite_delta", None)
+    wh = layers.warehouse_for_layers(spark, str(tmp_path))
+    layers.warehouse_load_years(layers.LoadContext(spark, sf_dir, wh), layers.read_plan(spark, sf_dir), 2018, 2020)
+    for s in vault.SATELLITES:
+        got, want = wh.read(s.table), warehouse.read(s.table).where("run < 202100")
+        assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_missing_fill_stops_the_layer(spark, sf_dir, scratch_dir):
     wh = layers.warehouse_for_layers(spark, scratch_dir)
     ctx = layers.LoadContext(spark, sf_dir, wh)
