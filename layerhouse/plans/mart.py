@@ -21,6 +21,7 @@ from layerhouse import schemas
 from layerhouse.functions.hashing import business_key, hash_of, packed
 from layerhouse.functions.parse import in_year, in_years
 from layerhouse.plans import lake, vault
+from layerhouse.session import stored
 from layerhouse.sources.warehouse import Warehouse
 
 WORK = "dm_tmp_payment"
@@ -71,18 +72,27 @@ def declare_mart(wh: Warehouse) -> None:
 
 
 def stage_from_vault(wh: Warehouse, year: int) -> DataFrame:
-    """Distinct payments of ``year`` flattened from satellite, link and hubs."""
-    sat = (
+    """Distinct payments of ``year`` flattened from satellite, link and hubs.
+
+    Most of a year's payments have links that came with that year. Only the others
+    are joined with older links, so those need no shuffle while the others are few.
+    """
+    payments = (
         vault.vault_table(wh, vault.SAT_PAYMENT.table)
         .where(in_year(F.col("effective_date"), year))
         .select("pay_pk", "pay_doc_num", "pay_date", "sum")
         .withColumns(packed("pay_pk"))
+        .repartition("pay_pk")
         .distinct()
     )
-    link = vault.vault_table(wh, vault.LINK.table).select("pay_pk", *vault.LINK.hub_pks)
-    link = link.withColumns(packed(*link.columns))
-    flat = sat.join(link, "pay_pk")
-    for h in vault.HUBS:
+    keys = ("pay_pk", *vault.LINK.hub_pks)
+    links = wh.read(vault.LINK.table)
+    own, older = (links.where(of_year).select(*keys).withColumns(packed(*keys)) for of_year in (F.col("run_year") == year, F.col("run_year") != year))
+    # Stored, so that the join is planned by how many they are.
+    others = stored(payments.join(own, "pay_pk", "left_anti"), "payments-of-older-links")
+    flat = payments.join(own, "pay_pk").unionByName(others.join(older, "pay_pk"))
+    # Hubs of few keys first: they need no shuffle and shorten the rows for the next ones.
+    for h in sorted(vault.HUBS, key=lambda h: h.entity in ("user", "account")):
         hub = vault.vault_table(wh, h.table).select(h.pk, h.key).withColumns(packed(h.pk))
         flat = flat.join(hub, h.pk)
     return flat.select(*[f.name for f in WORK_SCHEMA.fields])

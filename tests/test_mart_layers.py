@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from layerhouse import jobs
 from layerhouse.plans import layers, mart, mart_sql, vault
 from layerhouse.plans.mart_sql import _payments
-from layerhouse.schemas import META_TABLES
+from layerhouse.schemas import META_TABLES, STG_PAYMENT
 from tests.compare import assert_matches_sql
 
 
@@ -36,6 +36,16 @@ def test_work_table_holds_last_run(warehouse, duck):
     assert_matches_sql(mart.work_table(warehouse), duck, f"SELECT * FROM {_payments(2023, 2023)} p")
 
 
+def test_payments_with_links_of_other_years_are_staged(spark, tmp_path):
+    # Payments made up for the test: the first two share their link.
+    rows = [(1, "card", n, account, "+0001", "2018-12", day, "5.00") for n, account, day in (("1", "A", "2018-12-30"), ("2", "A", "2019-01-02"), ("3", "B", "2019-01-03"))]
+    spark.createDataFrame(rows, STG_PAYMENT).write.parquet(f"{tmp_path}/stg_payment.parquet")
+    wh = layers.warehouse_for_layers(spark, f"{tmp_path}/warehouse")
+    vault.backfill(wh, str(tmp_path), 2019, first=2018)
+    got = mart.stage_from_vault(wh, 2019).select("account_key", "pay_doc_num").collect()
+    assert sorted(map(tuple, got)) == [("A", 2), ("B", 3)]
+
+
 def test_fact_total_equals_distinct_payments(warehouse, spark, sf_dir):
     facts = warehouse.read(mart.FACT).groupBy("year").agg(F.sum("payment_total").alias("t"))
     payments = mart.payments_of_years(spark, sf_dir, 2018, 2023)
