@@ -2,11 +2,13 @@
 
 Merges never cross white space, so a text's ids are those of its words in
 order. Spark counts the words; the most frequent ones, a fixed number, are
-encoded once and sent to every task as Arrow arrays. A document then becomes the
-numbers of its words, which takes half the space of its packed text; words that
-have no number are counted from the first one on. Those are grouped by word,
-encoded once each, and joined back to their documents, where every word's ids
-take its positions. Decoding joins ids with the vocabulary's pieces.
+encoded once and sent to every task as Arrow arrays. Documents then become the
+numbers of their words, in blocks: the more frequent a word, the smaller its
+number, so that a block takes a fraction of the space of its texts. A block's
+other words are dealt to tasks by their hash, so that equal words of all blocks
+meet and are encoded once, and their ids are joined back to the block, where
+every word's ids take its positions. Decoding joins ids with the vocabulary's
+pieces.
 
 Fits tokenizers that drop white space between words and have no decoder of
 their own, such as lower-casing BPE with word ends.
@@ -19,11 +21,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -75,23 +80,28 @@ def _tokenizer(model: str) -> Tokenizer:
     return tokenizer
 
 
-def _encoded(model: str, keep: bool = False):
-    """The ids of each word, instead of it or (``keep``) besides it; equal words
-    must stand together."""
+def _encoded(model: str):
+    """The ids of each word besides it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
         for batch in slices(batches, 2**14):
-            words = batch["word"].to_pylist()
-            distinct = list(dict.fromkeys(words))
-            encodings = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-            ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(distinct, encodings)}
-            others = [name for name in batch.schema.names if keep or name != "word"]
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), pa.array([ids[w] for w in words], pa.binary())], [*others, "ids"])
+            encodings = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
+            ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in encodings], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
     return run
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed byte by byte as the high ones repeat."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 class Known:
     """Frequent words, numbered from 0, and their ids one after another."""
 
@@ -100,64 +110,90 @@ class Known:
         self.ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
         self.ids = np.frombuffer(b"".join(ids), "<u4")
 
-    def numbered(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, list[str]]]:
-        """For each text the numbers of its words, and its other distinct words,
-        which are numbered on from the last frequent one by first occurrence."""
-        split = [split_words(text) for text in texts]
-        flat = [word for words in split for word in words]
-        found = pc.fill_null(pc.index_in(pa.array(flat, pa.large_string()), value_set=self.words), -1).to_numpy().astype(np.int64)
-        start = 0
-        for words in split:
-            numbers = found[start : start + len(words)]
-            start += len(words)
-            rare: dict[str, int] = {}
-            missing = np.flatnonzero(numbers < 0)
-            numbers[missing] = [len(self.words) + rare.setdefault(words[i], len(rare)) for i in missing.tolist()]
-            yield numbers, list(rare)
-
-    def encoded(self, numbers: list[np.ndarray], rare: list[dict[int, bytes]]) -> list[bytes]:
-        """The ids of texts, from their numbers and the ids of their other words."""
-        first = np.cumsum([0, *map(len, rare)])
-        own = [ids[i] for ids in rare for i in range(len(ids))]
-        flat = np.concatenate([np.where(n >= len(self.words), n + base, n) for n, base in zip(numbers, first)])
-        ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) // 4 for x in own], dtype=np.int64))
-        ids = np.append(self.ids, np.frombuffer(b"".join(own), "<u4"))
-        sizes = ends[flat + 1] - ends[flat]
+    def numbered(self, words: list[str], parts: int) -> tuple[np.ndarray, dict[int, list[str]]]:
+        """The numbers of words, and the distinct ones that are not frequent by
+        part. Those are numbered on from the last frequent one, part by part."""
+        numbers = pc.fill_null(pc.index_in(pa.array(words, pa.large_string()), value_set=self.words), -1).to_numpy().astype(np.int64)
+        missing = np.flatnonzero(numbers < 0).tolist()
+        rare: dict[int, list[str]] = {}
+        for word in dict.fromkeys(words[i] for i in missing):
+            rare.setdefault(xxhash.xxh3_64_intdigest(word) % parts, []).append(word)
+        rare = dict(sorted(rare.items()))
+        places = {word: i for i, word in enumerate(chain.from_iterable(rare.values()), len(self.words))}
+        numbers[missing] = [places[words[i]] for i in missing]
+        return numbers, rare
+
+    def encoded(self, numbers: np.ndarray, words: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> list[bytes]:
+        """The ids of texts, from the numbers of their words and how many ``words``
+        each has. Words that are not frequent have ``sizes`` of the ``ids``."""
+        ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        ids = np.append(self.ids, ids.astype("<u4"))
+        sizes = ends[numbers + 1] - ends[numbers]
         after = np.cumsum(sizes)
-        placed = ids[np.repeat(ends[flat] - after + sizes, sizes) + np.arange(sizes.sum())].tobytes()
-        last = np.append(0, 4 * after)[np.cumsum([0, *map(len, numbers)])].tolist()
+        placed = ids[np.repeat(ends[numbers] - after + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+        last = np.append(0, 4 * after)[np.cumsum([0, *words])].tolist()
         return [placed[i:j] for i, j in zip(last, last[1:])]
 
 
 def _frequent_words(docs: DataFrame, model: str, limit: int) -> Known:
+    """The most frequent words first."""
     words = docs.select("text").mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.orderBy(F.desc("n"), "word").limit(limit).select("word")
-    table = top.repartition(16).mapInArrow(_encoded(model, keep=True), "word string, ids binary").toArrow()
+    top = words.orderBy(F.desc("n"), "word").limit(limit)
+    table = top.repartition(16).mapInArrow(_encoded(model), "word string, n long, ids binary").toArrow()
+    table = table.sort_by([("n", "descending"), ("word", "ascending")])
     return Known(table["word"].combine_chunks().cast(pa.large_string()), table["ids"].to_pylist())
 
 
-def _rare_words(known):
-    """A row for each distinct word of a document that is not frequent."""
+BLOCK = "block long, doc_ids array<long>, words binary, numbers binary, rare array<struct<part: int, words: string>>"
+
+
+def _blocks(known, parts: int):
+    """Documents as blocks of word numbers, with their other words by part."""
+    rare_type = pa.list_(pa.struct([("part", pa.int32()), ("words", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rare = [words for _, words in known.value.numbered(batch["text"].to_pylist())]
-            row = pa.array(np.repeat(np.arange(len(rare)), [len(words) for words in rare]))
-            place = pa.array([i for words in rare for i in range(len(words))], pa.int32())
-            words = pa.array([word for words in rare for word in words], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["row_key"].take(row), batch["mark"].take(row), place, words], ["row_key", "mark", "place", "word"])
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(slices(batches), first):
+            split = [split_words(text) for text in batch["text"].to_pylist()]
+            numbers, rare = known.value.numbered(list(chain.from_iterable(split)), parts)
+            row = {
+                "block": pa.array([block]),
+                "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                "words": pa.array([packed(np.array([len(words) for words in split]))]),
+                "numbers": pa.array([packed(numbers)]),
+                # Words hold no blanks.
+                "rare": pa.array([[{"part": part, "words": " ".join(words)} for part, words in rare.items()]], rare_type),
+            }
+            yield pa.RecordBatch.from_pydict(row)
 
     return run
 
 
-def _packed(known):
-    """Each document's numbers, byte by byte as the high ones repeat."""
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each part of a block's words that are not frequent."""
+    for batch in slices(batches, 16):
+        rare = batch["rare"]
+        blocks = batch["block"].take(pc.list_parent_indices(rare))
+        yield pa.RecordBatch.from_arrays([blocks, *rare.flatten().flatten()], ["block", "part", "words"])
+
+
+def _encoded_parts(model: str):
+    """The ids of the words in each row, and how many each word has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3).compress
-        for batch in slices(batches):
-            numbers = [n.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for n, _ in known.value.numbered(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], batch["mark"], pa.array(map(pack, numbers), pa.binary())], ["doc_id", "row_key", "mark", "packed"])
+        tokenizer = _tokenizer(model)
+        seen: dict[str, bytes] = {}
+        for batch in slices(batches, 64):
+            rows = [words.split(" ") for words in batch["words"].to_pylist()]
+            if len(seen) > HELD:
+                seen.clear()
+            new = [word for word in dict.fromkeys(chain.from_iterable(rows)) if word not in seen]
+            for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                seen[word] = np.array(encoding.ids, "<u4").tobytes()
+            found = [[seen[word] for word in words] for words in rows]
+            sizes = pa.array([packed(np.array([len(x) // 4 for x in ids])) for ids in found], pa.binary())
+            ids = pa.array([packed(np.frombuffer(b"".join(ids), "<u4")) for ids in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], sizes, ids], ["block", "part", "sizes", "ids"])
 
     return run
 
@@ -166,11 +202,12 @@ def _joined(known):
     """Puts the ids of each document's words at their positions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in slices(batches):
-            numbers = [np.frombuffer(unpack(p), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64) for p in batch["packed"].to_pylist()]
-            rare = [{r["place"]: r["ids"] for r in words or ()} for words in batch["rare"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(known.value.encoded(numbers, rare), pa.binary())], ["doc_id", "ids"])
+        for batch in slices(batches, 1):
+            row = batch.to_pylist()[0]
+            parts = sorted(row["found"] or (), key=lambda part: part["part"])
+            sizes, ids = (np.concatenate([np.zeros(0, np.int64), *(unpacked(part[name]) for part in parts)]) for name in ("sizes", "ids"))
+            texts = known.value.encoded(unpacked(row["numbers"]), unpacked(row["words"]), sizes, ids)
+            yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(texts, pa.binary())], ["doc_id", "ids"])
 
     return run
 
@@ -182,23 +219,20 @@ def encode(docs: DataFrame, tokenizer_file: str, frequent: int = FREQUENT) -> Da
     ``frequent`` bounds the words held in memory and changes no result. Null
     and empty texts have no ids. Repeated and null doc_ids keep their rows.
     """
-    model = _model(tokenizer_file)
-    # Rows of equal id and text have the same words, so they may share a key of 79 bits.
-    named = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), F.hash("text").cast("long").bitwiseAND(0x7FFF).cast("short").alias("mark"), "text"
-    )
-    known = docs.sparkSession.sparkContext.broadcast(_frequent_words(named, model, frequent))
-    rare = (
-        named.select("row_key", "mark", "text")
-        .mapInArrow(_rare_words(known), "row_key long, mark short, place int, word string")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(_encoded(model), "row_key long, mark short, place int, ids binary")
-        .groupBy("row_key", "mark")
-        .agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
+    spark, model = docs.sparkSession, _model(tokenizer_file)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = spark.sparkContext.broadcast(_frequent_words(docs, model, frequent))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Both sides of the join read this one shuffle, as they need all of its columns.
+    blocks = docs.mapInArrow(_blocks(known, parts), BLOCK).repartition("block")
+    found = (
+        blocks.mapInArrow(_by_part, "block long, part int, words string")
+        .repartitionById(parts, "part")
+        .mapInArrow(_encoded_parts(model), "block long, part int, sizes binary, ids binary")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("part", "sizes", "ids")).alias("found"))
     )
-    packed = named.mapInArrow(_packed(known), "doc_id long, row_key long, mark short, packed binary")
-    return packed.join(rare, ["row_key", "mark"], "left").select("doc_id", "packed", "rare").mapInArrow(_joined(known), "doc_id long, ids binary")
+    return blocks.join(found, "block", "left").mapInArrow(_joined(known), "doc_id long, ids binary")
 
 
 def _model(tokenizer_file: str) -> str:
